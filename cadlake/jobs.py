@@ -14,7 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadlake.layouts import CODE_FIELDS, COMPANY_FIELDS
 from cadlake.plans import accounts, dashboard, gold, quality, reports, silver
+from cadlake.sinks import export
+from cadlake.sources import archives
 from cadlake.session import scratch_path
 from cadlake.sinks import tables as table_sink
 from cadlake.sources.tables import snapshot_table
@@ -204,4 +207,88 @@ def lookup_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.lookup_accounts(_t(spark, folder, "usuarios"), _t(spark, folder, "exclusoes"))
 
 
+
+
+# ------------------------------------------------------- archives in a file table
+#
+# ``pacotes`` holds the files of a snapshot folder as rows (path, time, size,
+# bytes), the shape Spark's binaryFile source gives a folder.
+
+MONTHLY_ARCHIVE = "2026-02.zip"
+SAMPLE_MEMBER = "2026-02/Empresas*.zip"
+LEGAL_FORMS_MEMBER = "2026-02/Naturezas.zip"
+SAMPLE_ROWS = 20_000
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return _t(spark, folder, "pacotes")
+
+
+def archive_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Company archives of the snapshot, picked by name."""
+    return archives.discover_company_archives(_files(spark, folder)).select("caminho")
+
+
+def tolerant_archive_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """One status row per company archive; unreadable ones do not stop the scan."""
+    found = archives.discover_company_archives(_files(spark, folder))
+    tagged = archives.scan_with_status(archives.one_task_per_file(found))
+    return archives.statuses(tagged)
+
+
+def zip_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the first member of every complete ZIP archive among the files."""
+    files = _files(spark, folder)
+    status = archives.statuses(archives.scan_with_status(archives.one_task_per_file(files)))
+    complete = files.join(status.filter(F.col("status") == "ok").select("caminho"), "caminho", "left_semi")
+    return archives.scan_records(archives.one_task_per_file(complete))
+
+
+def _monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return _files(spark, folder).filter(archives.file_name("caminho") == F.lit(MONTHLY_ARCHIVE))
+
+
+def nested_zip_scan(spark: SparkSession, folder: str, member: str = SAMPLE_MEMBER) -> DataFrame:
+    """Records of the inner archive ``member`` of every monthly outer archive."""
+    return archives.scan_records(archives.one_task_per_file(_monthly(spark, folder)), archives.NESTED, member)
+
+
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the plain CSV files (``*.txt``) among the files."""
+    plain = _files(spark, folder).filter(F.col("caminho").endswith(".txt"))
+    return archives.scan_records(archives.one_task_per_file(plain), archives.PLAIN)
+
+
+def _first_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return _monthly(spark, folder).orderBy("caminho").limit(1)
+
+
+def load_company_sample(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """First 20,000 company records of the monthly archive; publishes ``empresas_amostra``."""
+    root = root or scratch_path(spark, "tables")
+    records = archives.scan_records(_first_monthly(spark, folder), archives.NESTED, SAMPLE_MEMBER, SAMPLE_ROWS)
+    sample = silver.sample_companies(archives.project_layout(records, COMPANY_FIELDS, None))
+    table_sink.publish(sample, root, "empresas_amostra")
+    return table_sink.read_table(spark, root, "empresas_amostra")
+
+
+def load_legal_forms(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Legal forms of the monthly archive, descriptions trimmed; publishes ``naturezas_referencia``."""
+    root = root or scratch_path(spark, "tables")
+    records = archives.scan_records(_first_monthly(spark, folder), archives.NESTED, LEGAL_FORMS_MEMBER)
+    forms = silver.trimmed_reference_table(archives.project_layout(records, CODE_FIELDS, None))
+    table_sink.publish(forms, root, "naturezas_referencia")
+    return table_sink.read_table(spark, root, "naturezas_referencia")
+
+
+# ---------------------------------------------------------------------- export
+
+
+def csv_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Export the whole dashboard slice as ';' CSV with headers, then read it back as text."""
+    target = target or scratch_path(spark, "export")
+    export.write_csv(market_slice(spark, folder), target)
+    return export.read_csv_text(spark, target, dashboard.SLICE_COLUMNS)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "dt"}]

@@ -77,11 +77,26 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None
     return path
 
 
-def publish_if_not_empty(df: DataFrame, root: str, name: str) -> str | None:
-    """Publish only a non-empty result; an empty one leaves the live table as it was."""
-    if df.isEmpty():
-        return None
-    return publish(df, root, name)
+def publish_if_not_empty(df: DataFrame, root: str, name: str) -> tuple[str | None, int]:
+    """Publish only a non-empty result; an empty one leaves the live table as it was.
+
+    The rows are computed once: they are written to a staged version while an
+    observation counts them, and the pointer moves only when the count is
+    above zero.  Returns ``(version path or None, rows written)``.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    path = new_version_path(root, name)
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    _WRITTEN_HERE.add(path)
+    rows = int(seen.get["rows"])
+    if rows == 0:
+        drop_version(path)
+        return None, 0
+    _switch(root, name, path.rsplit("/", 1)[1])
+    return path, rows
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
