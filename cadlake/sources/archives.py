@@ -108,7 +108,9 @@ def _open_source(path: str, content: bytes | None):
         return io.BytesIO(content)
     import pyarrow.fs as pafs
 
-    if "://" in path:
+    if path.startswith("file:"):
+        fs, local = pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+    elif "://" in path:
         fs, local = pafs.FileSystem.from_uri(path)
     else:
         fs, local = pafs.LocalFileSystem(), path
