@@ -38,11 +38,11 @@ NULL_TOKENS = [
 
 # Characters Python's str.strip() removes: Unicode white space plus the
 # information separators U+001C to U+001F.
-_SPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x85\\xA0\\u1680\\u2000-\\u200A"
-    "\\u2028\\u2029\\u202F\\u205F\\u3000]"
+OUTER_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_OUTER_SPACE = f"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
 
 # Code values must fit a 32-bit int after truncation.
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
@@ -70,7 +70,7 @@ def null_tokens(c: Column | str, tokens: list[str] | None = None) -> Column:
 
 def trim_text(c: Column | str) -> Column:
     """Strip Unicode white space from both ends; ``trim`` alone drops only spaces."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    return F.btrim(_col(c), F.lit(OUTER_SPACE_CHARS))
 
 
 def normalize_name(c: Column | str) -> Column:

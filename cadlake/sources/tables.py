@@ -11,8 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def snapshot_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` of a snapshot folder."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """The table ``name`` of a snapshot folder, spread over the cluster's cores."""
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than there are cores.
+
+    A small table stored as one unsplittable file would otherwise be cleaned
+    by a single task.  Large tables already scan as many partitions and are
+    returned untouched, so no shuffle is added where the scan is parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def table_scan(spark: SparkSession, sql: str, **args) -> DataFrame:
