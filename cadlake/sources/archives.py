@@ -149,13 +149,23 @@ def _records(stream) -> Iterator[list[str | None]]:
         yield [f if f != "" else None for f in fields]
 
 
+def _list_array(rows: list[list[str | None]]) -> pa.Array:
+    # Flat values plus offsets convert far faster than nested Python lists.
+    offsets = [0]
+    flat: list = []
+    for r in rows:
+        flat.extend(r)
+        offsets.append(len(flat))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.string()))
+
+
 def _record_batch(path, member, start, rows, tagged: bool) -> pa.RecordBatch:
     n = len(rows)
     cols = [
         pa.array([path] * n, pa.string()),
         pa.array([member] * n, pa.string()),
         pa.array(range(start, start + n), pa.int32()),
-        pa.array(rows, pa.list_(pa.string())),
+        _list_array(rows),
     ]
     if tagged:
         cols += [
