@@ -26,8 +26,12 @@ from cadlake.sources.tables import snapshot_table
 BUSIEST_CITY = "PORTO VELHACO DA SERRA"
 
 
+# Fixed-size code tables: broadcast, never spread.
+_CODE_TABLES = {"cnaes", "municipios", "naturezas"}
+
+
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return snapshot_table(spark, folder, name)
+    return snapshot_table(spark, folder, name, spread_out=name not in _CODE_TABLES)
 
 
 # ---------------------------------------------------------------- silver / gold

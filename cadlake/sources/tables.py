@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def snapshot_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` of a snapshot folder, spread over the cluster's cores."""
-    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+def snapshot_table(spark: SparkSession, folder: str, name: str, spread_out: bool = True) -> DataFrame:
+    """The table ``name`` of a snapshot folder, spread over the cluster's cores.
+
+    Code tables that are only ever broadcast pass ``spread_out=False``.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_out else df
 
 
 def spread(df: DataFrame) -> DataFrame:
