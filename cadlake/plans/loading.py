@@ -52,7 +52,7 @@ def folder_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(sorted(rows), FILE_SCHEMA)
 
 
-def _exists(path: str) -> bool:
+def path_exists(path: str) -> bool:
     fs, local = _fs(path)
     return fs.get_file_info(local).type != pafs.FileType.NotFound
 
@@ -100,7 +100,7 @@ def land_resumable(
     status_dir = f"{work_dir}/status"
     done = (
         spark.read.parquet(status_dir).select("caminho")
-        if _exists(status_dir)
+        if path_exists(status_dir)
         else spark.createDataFrame([], "caminho string")
     )
     todo = files.join(done, "caminho", "left_anti")
@@ -115,7 +115,7 @@ def land_resumable(
         archives.statuses(staged).withColumn("lote", F.lit(chunk_id)).write.mode("append").parquet(
             status_dir
         )
-    if not _exists(status_dir):
+    if not path_exists(status_dir):
         empty = spark.createDataFrame([], archives.TAGGED_SCHEMA)
         return Landed(
             archives.project_layout(archives.promote(empty, archives.statuses(empty)), fields),

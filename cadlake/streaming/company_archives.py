@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cadlake.layouts import COMPANY_FIELDS
 from cadlake.plans import silver
+from cadlake.plans.loading import folder_files, path_exists
 from cadlake.sources import archives
 
 # Glob of the file source: names ending in .zip in any letter case.
@@ -46,9 +47,12 @@ def start_archive_stream(
     paths = paths.filter(archives.is_company_archive("caminho"))
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        empty = _unreported_empty_archives(spark, watch_dir, out_dir)
+        if batch.isEmpty() and empty is None:
             return
         tagged = archives.scan_with_status(archives.one_task_per_file(batch))
+        if empty is not None:
+            tagged = tagged.unionByName(empty)
         tagged.withColumn("lote", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out_dir}/lote={batch_id}")
 
     writer = paths.writeStream.foreachBatch(land_batch).option("checkpointLocation", checkpoint_dir)
@@ -56,6 +60,27 @@ def start_archive_stream(
     return writer.start()
 
 
+def _unreported_empty_archives(spark: SparkSession, watch_dir: str, out_dir: str) -> DataFrame | None:
+    """'falha' status rows for zero-byte company archives not reported yet.
+
+    Spark's file sources skip empty files, so the stream never offers them;
+    they are found by listing the folder's metadata instead.
+    """
+    listing = folder_files(spark, watch_dir)
+    empty = listing.filter((F.col("tamanho") == 0) & archives.is_company_archive("caminho"))
+    names = [r["caminho"] for r in empty.select("caminho").collect()]
+    if not names:
+        return None
+    if path_exists(out_dir):
+        seen = spark.read.parquet(out_dir).filter(F.col("tipo") == "status")
+        seen_names = {r["n"] for r in seen.select(archives.file_name("caminho").alias("n")).distinct().collect()}
+        names = [n for n in names if n.rsplit("/", 1)[-1] not in seen_names]
+    if not names:
+        return None
+    rows = [(n, None, None, None, "status", "falha", 0, "empty file") for n in names]
+    return spark.createDataFrame(rows, archives.TAGGED_SCHEMA)
+
+
 def landed_status(spark: SparkSession, out_dir: str) -> DataFrame:
     """One status row per archive name: from the first batch that saw it."""
     tagged = spark.read.parquet(out_dir)
