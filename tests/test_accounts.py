@@ -108,3 +108,24 @@ def test_stream_result_matches_sequential_replay(spark):
     assert set(got) == set(want)
     for email, (kind, ref) in want.items():
         assert got[email] == (ref if kind == "orig" else 2 + ref)
+
+
+def test_number_in_order_dense_across_partitions(spark):
+    from cadlake.operators.keyed import number_in_order
+
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(13)
+    rows = number_in_order(df, [F.asc("k")], 100).orderBy("k").collect()
+    assert [r.id for r in rows] == list(range(101, 5101))
+
+
+def test_first_per_key_with_a_hot_key(spark):
+    from cadlake.operators.keyed import first_per_key
+
+    df = spark.range(20000).select(
+        F.when(F.col("id") % 3 != 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("email"),
+        (F.lit(20000) - F.col("id")).alias("pedido_id"),
+        F.lit(T0).alias("recebido_em"),
+    )
+    first = {r.email: r.pedido_id for r in first_per_key(df, "email", ["recebido_em", "pedido_id"]).collect()}
+    assert first["hot"] == 1
+    assert len(first) == 1 + 6667
