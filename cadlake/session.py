@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the registry jobs: adaptive execution re-plans joins and
 # splits skewed partitions at run time; decimals stay exact under ANSI mode.
@@ -45,8 +45,10 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="cadlake-checkpoint-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return sc.getCheckpointDir()
 
 
@@ -56,3 +58,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once below the shared folder and return the written table.
+
+    Cuts the lineage: what follows reads files that survive a lost executor,
+    and a costly step runs once however often its result is used.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
