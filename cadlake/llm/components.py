@@ -1,0 +1,39 @@
+"""Connected components of a graph whose edges are rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cadlake.session import staged
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, root`` for every node of ``edges`` (``u``, ``v``) that is not its component's smallest.
+
+    Alternates two steps until nothing changes: every node links its larger
+    neighbours, then its smaller ones, to the smallest node it knows.  Both
+    keep the components and flatten them into stars; a hub is only ever
+    reduced to its minimum before its rows are joined.
+    """
+    both = F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))
+    edges = staged(
+        edges.filter("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "edges"
+    )
+    state = _state(edges)
+    while state[0]:
+        around = edges.select(F.inline(both))
+        least = around.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        large = around.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = staged(large, "edges")
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u != v")
+        edges = staged(small.union(least.select("u", F.col("m").alias("v"))).distinct(), "edges")
+        before, state = state, _state(edges)
+        if state == before:
+            break
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
