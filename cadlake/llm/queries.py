@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadlake.llm import exact_dedup, mixing, packing, simhash, toxicity
+from cadlake.llm import exact_dedup, html_text, mixing, packing, personal_data, secrets, simhash, sketches, substring_dedup, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +42,41 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(_table(spark, folder, "documents"), vocabulary).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that occur earlier in the corpus."""
+    left = substring_dedup.remove_repeats(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike a document is to an edited copy of itself and to the next document."""
+    done = sketches.compare_with_next(_table(spark, folder, "documents"))
+    return done.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        sketches.as_text(F.col("sketch")).alias("fingerprint"),
+        sketches.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+        sketches.resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+        sketches.resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+        sketches.containment(F.col("sketch"), F.col("edited_sketch")).alias("kept_share"),
+        sketches.distinct_shingles(F.col("sketch")).alias("distinct_shingles"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.main_texts(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold personal data, and terms that give it away."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    return personal_data.digest(found, ["email", "ip", "card", "phone"])
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold credentials, copied examples told from live-looking ones."""
+    return secrets.digest(secrets.find_secrets(_table(spark, folder, "documents"), owner="source"))
