@@ -6,6 +6,8 @@ that follow each other mostly share one.  Such a run travels as one packed
 string, the super-k-mer, to the bucket of its minimiser.  There the strings are
 sorted by position and every window is compared word by word with those before.
 
+A string can only matter if its minimiser occurs elsewhere.  So the minimisers
+travel first, without text, and only strings whose minimiser repeats follow.
 Word groups that are frequent in the corpus rank last as minimisers, so a line
 that a third of all documents share does not gather them in one bucket.  Each
 task sends a string that it meets again only once.
@@ -23,11 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 20
-GROUP = 4  # words in a minimiser
+GROUP = 6  # words in a minimiser
 FREQUENT = 1000  # word groups that rank last
 LOCAL_BYTES = 48 << 20  # strings a task remembers to send each once
 LAST = np.uint64(1 << 63)
 NO_ID = (1 << 63) - 1
+CELLS = 1 << 20
+PLACES = "key long, doc_id long, place long"  # place: first word, number of words, minimiser's place in 48, 8 and 8 bits
 PIECES = "key long, doc_id long, start int, words int, at int, packed binary"
 
 
@@ -58,8 +62,11 @@ def frequent_groups(docs: DataFrame) -> np.ndarray:
             words = (t.as_py().encode().split() for t in batch.column("text") if t.is_valid)
             found = [_group_hashes(w, known) for w in words if len(w) >= WINDOW]
             if found:
-                value, number = np.unique(np.concatenate(found), return_counts=True)
-                often = number >= max(10, number.sum() // 20_000)
+                value = np.concatenate(found)
+                least = max(10, len(value) // 20_000)
+                cell = (value & np.uint64(CELLS - 1)).astype(np.int64)
+                value, number = np.unique(value[np.bincount(cell, minlength=CELLS)[cell] >= least], return_counts=True)
+                often = number >= least
                 yield pa.RecordBatch.from_arrays([pa.array(value[often].view(np.int64)), pa.array(number[often])], names=["value", "number"])
 
     counted = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "value long, number long")
@@ -67,56 +74,82 @@ def frequent_groups(docs: DataFrame) -> np.ndarray:
     return np.array(sorted(r["value"] for r in top.collect()), dtype=np.int64).view(np.uint64)
 
 
-def _runs(words: list[bytes], known: _WordHashes, frequent: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-    """(minimiser, first word, number of words, place of the minimiser) of each super-k-mer."""
+def _super_kmers(words: list[bytes], known: _WordHashes, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Minimiser and place of each run of windows that share one."""
     value = _group_hashes(words, known)
     rank = np.where(np.isin(value, frequent), value | LAST, value) if len(frequent) else value
     inside = WINDOW - GROUP + 1
-    place = np.lib.stride_tricks.sliding_window_view(rank, inside).argmin(axis=1) + np.arange(len(words) - WINDOW + 1)
-    first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
-    after = np.append(first[1:], len(place))
-    keys = value[place[first]].view(np.int64)
-    return zip(keys.tolist(), first.tolist(), (after - first + WINDOW - 1).tolist(), (place[first] - first).tolist())
+    least = np.lib.stride_tricks.sliding_window_view(rank, inside).argmin(axis=1) + np.arange(len(words) - WINDOW + 1)
+    first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+    number = np.append(first[1:], len(least)) - first + WINDOW - 1
+    return value[least[first]].view(np.int64), first << 16 | number << 8 | least[first] - first
 
 
-def _pack(frequent: np.ndarray):
+def _place(frequent: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordHashes()
-        seen: dict[bytes, tuple[int, int, int, int, int]] = {}
-        held = 0
-
-        def rows(repeated: list[tuple]) -> pa.RecordBatch:
-            own = [(*where, packed) for packed, where in seen.items()] if held > LOCAL_BYTES or not repeated else []
-            columns = list(zip(*own, *repeated)) if own or repeated else [[]] * 6
-            types = pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["key", "doc_id", "start", "words", "at", "packed"])
-
         for batch in batches:
-            repeated = []
+            ids, keys, places = [], [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 words = text.as_py().encode().split() if text.is_valid else []
-                if len(words) < WINDOW:
-                    continue
-                for key, start, number, at in _runs(words, known, frequent):
-                    packed = b" ".join(words[start : start + number])
-                    new, old = (key, doc_id, start, number, at), seen.get(packed)
-                    if old is None:
-                        seen[packed] = new
-                        held += len(packed) + 150
-                    elif old[1:3] != new[1:3]:
-                        seen[packed], later = (new, old) if new[1:3] < old[1:3] else (old, new)
-                        repeated.append((later[1] * 31 + later[2] & NO_ID, *later[1:], None))
-                if held > LOCAL_BYTES:
-                    yield rows(repeated)
-                    repeated, held = [], 0
-                    seen.clear()
-            if repeated:
-                yield rows(repeated)
-        yield rows([])
+                if len(words) >= WINDOW:
+                    key, place = _super_kmers(words, known, frequent)
+                    ids.append(np.full(len(key), doc_id))
+                    keys.append(key)
+                    places.append(place)
+            if ids:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (keys, ids, places)], names=["key", "doc_id", "place"])
 
     return run
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by key, those whose key a neighbour has too."""
+    last, is_sent = None, False
+    for batch in batches:
+        rows = pa.Table.from_batches([batch] if last is None else [last, batch])
+        key = rows["key"].to_numpy()
+        same = key[1:] == key[:-1]
+        keep = np.concatenate(([False], same)) | np.concatenate((same, [False]))
+        if is_sent:
+            keep[0] = False  # the row before this batch went out with the one before it
+        yield from rows.filter(pa.array(keep)).to_batches()
+        is_sent = bool(same[-1]) if len(same) else is_sent
+        last = batch.slice(batch.num_rows - 1)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strings at the given places; a string met again is sent once, its later places without text."""
+    types = pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()
+    seen: dict[bytes, tuple[int, int, int, int, int]] = {}
+    held = 0
+
+    def out(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows)) if rows else [[]] * 6
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["key", "doc_id", "start", "words", "at", "packed"])
+
+    for batch in batches:
+        rows: list[tuple] = []
+        for doc_id, text, own in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("own")):
+            words = text.as_py().encode().split() if text.is_valid else []
+            for key, place in zip(*(own.values.field(k).to_pylist() for k in (0, 1))):
+                start, number, at = place >> 16, place >> 8 & 255, place & 255
+                packed = b" ".join(words[start : start + number])
+                new, old = (key, doc_id, start, number, at), seen.get(packed)
+                if old is None:
+                    seen[packed] = new
+                    held += len(packed) + 150
+                elif old[1:3] != new[1:3]:
+                    seen[packed], later = (new, old) if new[1:3] < old[1:3] else (old, new)
+                    rows.append((later[1] * 31 + later[2] & NO_ID, *later[1:], None))
+        if held > LOCAL_BYTES:
+            rows += [(*where, packed) for packed, where in seen.items()]
+            seen.clear()
+            held = 0
+        yield out(rows)
+    yield out([(*where, packed) for packed, where in seen.items()])
+
+
 def _compare(rows: list[tuple[int, int, int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
     """Rows of one minimiser by position: the stretches (id, from, to) whose windows began earlier."""
     whole: dict[bytes, tuple[int, int]] = {}
@@ -162,10 +195,16 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield out(list(_compare(group)) if len(group) > 1 else [])
 
 
+def _by_id(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """``doc_id, low, high``: word ranges of ``docs`` covered by windows that also start earlier."""
-    chosen = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("string").alias("text"))
-    packed = chosen.mapInArrow(_pack(frequent_groups(docs)), PIECES)
+    rows = _by_id(docs)
+    places = rows.mapInArrow(_place(frequent_groups(docs)), PLACES).repartition("key").sortWithinPartitions("key").mapInArrow(_shared, PLACES)
+    own = places.groupBy("doc_id").agg(F.collect_set(F.struct("key", "place")).alias("own"))
+    packed = rows.join(own, "doc_id").mapInArrow(_pack, PIECES)
     return packed.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInArrow(_repeats, "doc_id long, low int, high int")
 
 
@@ -178,7 +217,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     count as one document, rows with a null id as the largest id.
     """
     stretches = repeated_stretches(docs).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("gone"))
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,4 +238,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             columns = [pa.array(ids, pa.int64()), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_removed", "kept"])
 
-    return rows.join(stretches, "doc_id", "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
+    return _by_id(docs).join(stretches, "doc_id", "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
