@@ -15,8 +15,7 @@ def _col(c: Column | str) -> Column:
 
 
 def _rounded(c: Column | str) -> Column:
-    c = _col(c)
-    return F.round(c.cast("decimal(38,6)"), 2)
+    return F.round(_col(c), 2).cast("decimal(38,2)")
 
 
 def format_count(c: Column | str) -> Column:

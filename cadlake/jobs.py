@@ -18,7 +18,7 @@ from cadlake.layouts import CODE_FIELDS, COMPANY_FIELDS
 from cadlake.plans import accounts, dashboard, gold, quality, reports, silver
 from cadlake.sinks import export
 from cadlake.sources import archives
-from cadlake.session import scratch_path
+from cadlake.session import scratch_path, staged
 from cadlake.sinks import tables as table_sink
 from cadlake.sources.tables import snapshot_table
 
@@ -26,12 +26,8 @@ from cadlake.sources.tables import snapshot_table
 BUSIEST_CITY = "PORTO VELHACO DA SERRA"
 
 
-# Fixed-size code tables: broadcast, never spread.
-_CODE_TABLES = {"cnaes", "municipios", "naturezas"}
-
-
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return snapshot_table(spark, folder, name, spread_out=name not in _CODE_TABLES)
+    return snapshot_table(spark, folder, name)
 
 
 # ---------------------------------------------------------------- silver / gold
@@ -192,9 +188,11 @@ def register_accounts(spark: SparkSession, folder: str, root: str | None = None)
     return table_sink.read_table(spark, root, "usuarios")
 
 
-def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
-    """Sign-ups whose e-mail is new, first request per e-mail."""
-    inserted, _ = accounts.insert_new_emails(_t(spark, folder, "usuarios"), _t(spark, folder, "cadastros"))
+def insert_if_absent(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Sign-ups whose e-mail is new, first request per e-mail; publishes the others as ``pedidos_recusados``."""
+    root = root or scratch_path(spark, "accounts")
+    inserted, rejected = accounts.insert_new_emails(_t(spark, folder, "usuarios"), _t(spark, folder, "cadastros"))
+    table_sink.publish(rejected.drop("senha"), root, "pedidos_recusados")
     return inserted
 
 
@@ -233,19 +231,25 @@ def archive_discovery(spark: SparkSession, folder: str) -> DataFrame:
     return archives.discover_company_archives(_files(spark, folder)).select("caminho")
 
 
-def tolerant_archive_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """One status row per company archive; unreadable ones do not stop the scan."""
+def tolerant_archive_scan(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """One status row per company archive; unreadable ones do not stop the scan.
+
+    Publishes the records of the readable archives as ``registros_lidos``.
+    """
+    root = root or scratch_path(spark, "tables")
     found = archives.discover_company_archives(_files(spark, folder))
-    tagged = archives.scan_with_status(archives.one_task_per_file(found))
-    return archives.statuses(tagged)
+    tagged = staged(archives.scan_with_status(archives.one_task_per_file(found)), "archives")
+    status = archives.statuses(tagged)
+    table_sink.publish(archives.promote(tagged, status), root, "registros_lidos")
+    return status
 
 
 def zip_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of the first member of every complete ZIP archive among the files."""
-    files = _files(spark, folder)
-    status = archives.statuses(archives.scan_with_status(archives.one_task_per_file(files)))
-    complete = files.join(status.filter(F.col("status") == "ok").select("caminho"), "caminho", "left_semi")
-    return archives.scan_records(archives.one_task_per_file(complete))
+    """Records of the first member of every complete ZIP archive among the files.
+
+    An archive with a complete directory whose member cannot be read fails the scan.
+    """
+    return archives.scan_records(archives.one_task_per_file(_files(spark, folder)), only_archives=True)
 
 
 def _monthly(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Joins of facts to facts and of facts to code tables.
 
 Fact-to-fact joins shuffle on the key and rely on adaptive execution to split
-skewed partitions.  Code tables are broadcast only after their row count is
-checked against a bound; above it the join falls back to a shuffle join.
+skewed partitions.  For code tables Spark chooses broadcast or shuffle itself,
+from sizes it measures.
 """
 
 from __future__ import annotations
@@ -10,17 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Code tables larger than this are joined by shuffle instead of broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``limit_rows`` rows, else ``df`` unchanged."""
-    if df.limit(limit_rows + 1).count() <= limit_rows:
-        return F.broadcast(df)
-    return df
-
-
 def normalized_key_join(companies: DataFrame, branches: DataFrame, key: str) -> DataFrame:
     """Inner join of companies to branches on an already normalised key.
 
@@ -44,7 +33,6 @@ def dimension_left_join(
     A fact matching k code rows appears k times.
     """
     d = dim.select(F.col(code).alias(f"_{label}_code"), F.col(description).alias(label))
-    d = bounded_broadcast(d)
     joined = fact.join(d, F.col(fact_code) == F.col(f"_{label}_code"), "left")
     return joined.drop(f"_{label}_code")
 
@@ -59,7 +47,6 @@ def cast_key_join(
 ) -> DataFrame:
     """Inner join to a code table on integer codes; unmatched facts drop out."""
     d = dim.select(F.col(code).alias(f"_{label}_code"), F.col(description).alias(label))
-    d = bounded_broadcast(d)
     joined = fact.join(
         d, F.col(fact_code).cast("int") == F.col(f"_{label}_code").cast("int"), "inner"
     )

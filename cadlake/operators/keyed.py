@@ -1,7 +1,7 @@
 """Batch maintenance of keyed tables: first-wins inserts, lookups, ids, rules, erasure.
 
 "First" always means the smallest value of an explicit total order.  It is
-found with ``min_by`` in a hash aggregate, which combines map-side, so a key
+found with ``min_by``, which combines map-side, so a key
 that carries a large share of the requests is reduced per task before the
 shuffle instead of being sorted in one window partition.
 """
@@ -33,9 +33,7 @@ def insert_if_absent(
     Returns ``(inserted, rejected)``; keys compare as exact values.  Requests
     with a null key are neither inserted nor rejected.
     """
-    existing = table.select(key).distinct()
-    fresh = requests.filter(F.col(key).isNotNull()).join(existing, key, "left_anti")
-    inserted = first_per_key(fresh, key, order)
+    inserted = first_per_key(requests, key, order).join(table.select(key).distinct(), key, "left_anti")
     rejected = requests.filter(F.col(key).isNotNull()).join(
         inserted.select(request_id), request_id, "left_anti"
     )

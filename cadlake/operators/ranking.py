@@ -34,7 +34,7 @@ def with_share(top: DataFrame, value: str, out: str = "share") -> DataFrame:
     Meant for a top-k result: the un-partitioned window then spans k rows.
     """
     total = F.sum(value).over(Window.partitionBy())
-    return top.withColumn(out, (F.col(value) / total).cast("double"))
+    return top.withColumn(out, F.col(value).cast("double") / total.cast("double"))
 
 
 def capped_rows(df: DataFrame, order: list[Column], cap: int) -> DataFrame:

@@ -81,7 +81,7 @@ def register_accounts(accounts: DataFrame, signups: DataFrame) -> tuple[DataFram
     top = accounts.agg(F.max("id").alias("m")).first()
     start = int(top["m"]) if top and top["m"] is not None else 0
     numbered = number_in_order(
-        accepted.select("pedido_id", "recebido_em", "nome", "email", "senha"),
+        accepted.select("pedido_id", "recebido_em", "nome", "email", password_hash(F.col("email"), F.col("senha")).alias("senha_hash")),
         [F.asc("recebido_em"), F.asc("pedido_id")],
         start,
     )
@@ -89,7 +89,7 @@ def register_accounts(accounts: DataFrame, signups: DataFrame) -> tuple[DataFram
         "id",
         "nome",
         "email",
-        password_hash(F.col("email"), F.col("senha")).alias("senha_hash"),
+        "senha_hash",
         F.lit(True).alias("is_active"),
     )
     return accounts.select(*ACCOUNT_COLUMNS).unionByName(new_rows), rejected

@@ -65,41 +65,26 @@ class Landed:
     status: DataFrame
 
 
-def land(
-    spark: SparkSession,
-    files: DataFrame,
-    fields: list[str],
-    work_dir: str,
-    mode: str = archives.ZIP,
-    member: str | None = None,
-    max_rows: int | None = None,
-) -> Landed:
-    """Decode all ``files`` once into ``work_dir`` and return promoted records and statuses."""
-    tagged = archives.scan_with_status(archives.one_task_per_file(files), mode, member, max_rows)
-    tagged.write.mode("errorifexists").parquet(f"{work_dir}/scan")
-    staged = spark.read.parquet(f"{work_dir}/scan")
-    status = archives.statuses(staged)
-    records = archives.project_layout(archives.promote(staged, status), fields)
-    return Landed(records, status)
-
-
 def land_resumable(
     spark: SparkSession,
     files: DataFrame,
     fields: list[str],
     work_dir: str,
-    chunk_size: int = 64,
+    chunk_size: int | None = None,
     mode: str = archives.ZIP,
     max_rows: int | None = None,
 ) -> Landed:
-    """As :func:`land`, but in committed chunks so a restarted run resumes where it stopped.
+    """Decode all ``files`` once into ``work_dir``; return promoted records and statuses.
 
-    ``work_dir`` must be the same across attempts.  Archives are told apart by
+    Archives land in committed chunks (by default four per core of the cluster),
+    so a restarted run resumes where it stopped.  ``work_dir`` must be the same across attempts.  Archives are told apart by
     path; one already in the status log is never landed again.
     """
     status_dir = f"{work_dir}/status"
+    chunk_size = chunk_size or 4 * spark.sparkContext.defaultParallelism
+    status_schema = f"{archives.STATUS_SCHEMA}, lote string"
     done = (
-        spark.read.parquet(status_dir).select("caminho")
+        spark.read.schema(status_schema).parquet(status_dir).select("caminho")
         if path_exists(status_dir)
         else spark.createDataFrame([], "caminho string")
     )
@@ -121,7 +106,7 @@ def land_resumable(
             archives.project_layout(archives.promote(empty, archives.statuses(empty)), fields),
             archives.statuses(empty),
         )
-    log = spark.read.parquet(status_dir)
+    log = spark.read.schema(status_schema).parquet(status_dir)
     chunk_ids = sorted(r["lote"] for r in log.select("lote").distinct().collect())
     staged = spark.read.parquet(*[f"{work_dir}/chunks/{c}" for c in chunk_ids])
     status = log.select("caminho", "status", "registros", "erro")

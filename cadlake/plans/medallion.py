@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cadlake.layouts import BRANCH_FIELDS, CODE_FIELDS, COMPANY_FIELDS
 from cadlake.plans import gold as gold_plan
 from cadlake.plans import silver
-from cadlake.plans.loading import folder_files, land
+from cadlake.plans.loading import folder_files, land_resumable
 from cadlake.sinks import tables as sink
 from cadlake.sources import archives
 
@@ -44,7 +44,7 @@ def land_bronze(spark: SparkSession, folder: str, root: str, work_dir: str) -> d
         files = _archives_for(listing, marker)
         if files.isEmpty():
             continue
-        landed = land(spark, files, fields, f"{work_dir}/{name}")
+        landed = land_resumable(spark, files, fields, f"{work_dir}/{name}")
         sink.publish(landed.records, root, f"bronze_{name}")
         sink.publish(landed.status, root, f"bronze_{name}_status")
         out[name] = sink.read_table(spark, root, f"bronze_{name}")

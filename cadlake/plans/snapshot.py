@@ -18,7 +18,7 @@ from cadlake.functions.fill import DEFAULT_SEED
 from cadlake.layouts import BRANCH_FIELDS, CODE_FIELDS, COMPANY_FIELDS, GOLD_SCHEMA
 from cadlake.plans import gold as gold_plan
 from cadlake.plans import silver
-from cadlake.plans.loading import folder_files, land, land_resumable
+from cadlake.plans.loading import folder_files, land_resumable
 from cadlake.sinks import tables as sink
 from cadlake.sources import archives
 
@@ -29,9 +29,6 @@ CODE_ARCHIVES = {
     "Naturezas.zip": "naturezas_referencia",
 }
 
-# Records read per archive at most when building gold.
-GOLD_MAX_ROWS = 50_000_000
-
 
 @dataclass
 class StepReport:
@@ -82,7 +79,7 @@ def load_dimensions(
             report.messages.append(f"{archive_name}: missing, {table_name} skipped")
             continue
         files = listing.filter(F.col("caminho") == present[archive_name]).select("caminho")
-        landed = land(spark, files, CODE_FIELDS, f"{work_dir}/{table_name}")
+        landed = land_resumable(spark, files, CODE_FIELDS, f"{work_dir}/{table_name}")
         failed = landed.status.filter(F.col("status") != "ok").collect()
         if failed:
             report.messages.append(f"{archive_name}: {failed[0]['erro']}, {table_name} skipped")
@@ -105,16 +102,17 @@ def build_gold(
     branch_files: DataFrame,
     root: str,
     work_dir: str,
-    max_rows: int = GOLD_MAX_ROWS,
+    max_rows: int | None = None,
 ) -> tuple[DataFrame, StepReport]:
     """Land company and branch archives, join them and publish ``empresas_gold``.
 
     The gold table is published only when the join has rows; otherwise the
-    live table stays.  The report holds the records read from each side, the
+    live table stays.  ``max_rows`` limits the records read per archive; all
+    are read without it.  The report holds the records read from each side, the
     rows the join produced and the rows written.
     """
-    companies = land(spark, company_files, COMPANY_FIELDS, f"{work_dir}/empresas", max_rows=max_rows)
-    branches = land(spark, branch_files, BRANCH_FIELDS, f"{work_dir}/estabelecimentos", max_rows=max_rows)
+    companies = land_resumable(spark, company_files, COMPANY_FIELDS, f"{work_dir}/empresas", max_rows=max_rows)
+    branches = land_resumable(spark, branch_files, BRANCH_FIELDS, f"{work_dir}/estabelecimentos", max_rows=max_rows)
     joined = gold_plan.build_gold(companies.records, branches.records)
     _, written = sink.publish_if_not_empty(joined, root, "empresas_gold")
 
@@ -148,9 +146,9 @@ def refresh_snapshot(
 ) -> DataFrame:
     """Code tables, companies and gold for one snapshot folder; one row per published table.
 
-    Every step publishes its table whole.  Landing of company archives is
-    resumable, so rerunning after a stop continues with the archives not yet
-    landed; the other steps simply run again and republish.
+    Every step publishes its table whole.  Landing is resumable in every step,
+    so rerunning with the same ``work_dir`` after a stop continues with the
+    archives not yet landed and republishes.
     """
     _, dims = load_dimensions(spark, folder, root, f"{work_dir}/dimensoes")
     companies, _ = load_companies(spark, folder, root, f"{work_dir}/empresas")

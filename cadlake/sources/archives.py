@@ -23,6 +23,7 @@ from __future__ import annotations
 import csv
 import fnmatch
 import io
+import re
 import sys
 import zipfile
 from collections.abc import Iterator
@@ -41,11 +42,13 @@ TAGGED_SCHEMA = (
 )
 
 BATCH_ROWS = 8192
+LONE_CR = re.compile(r"\r(?!\n)")
+CR_SIGN = "\ue000"
 
 # How a file's bytes hold the CSV member.
 PLAIN = "plain"  # the file itself is the CSV
 ZIP = "zip"  # the first member of a ZIP archive
-NESTED = "nested"  # a ZIP member (by glob) inside an outer ZIP, then its first member
+NESTED = "nested"  # every ZIP member (by glob) inside an outer ZIP, then its first member
 
 _RECORD_ARROW = pa.schema(
     [
@@ -117,36 +120,34 @@ def _open_source(path: str, content: bytes | None):
     return fs.open_input_file(local)
 
 
-def _member_stream(raw, mode: str, member_glob: str | None, path: str):
-    """Return ``(member_name, binary stream)`` or ``(name, None)`` for a directory entry."""
+def _member_streams(raw, mode: str, member_glob: str | None, path: str) -> Iterator[tuple]:
+    """``(member_name, binary stream)`` of each CSV to read, ``(name, None)`` for a directory entry."""
     if mode == PLAIN:
-        return path, raw
+        yield path, raw
+        return
     outer = zipfile.ZipFile(raw)
     if mode == NESTED:
         names = [i.filename for i in outer.infolist() if fnmatch.fnmatchcase(i.filename, member_glob)]
         if not names:
             raise ArchiveError(f"{path}: no member matching {member_glob!r}")
-        inner_name = names[0]
-        inner = zipfile.ZipFile(outer.open(inner_name))
-        infos = inner.infolist()
-        if not infos or infos[0].is_dir():
-            return inner_name, None
-        return inner_name, inner.open(infos[0])
+        for name in sorted(names):
+            inner = zipfile.ZipFile(outer.open(name))
+            infos = inner.infolist()
+            yield name, None if not infos or infos[0].is_dir() else inner.open(infos[0])
+        return
     infos = outer.infolist()
     if not infos:
         raise ArchiveError(f"{path}: empty archive")
     first = infos[0]
-    if first.is_dir():
-        return first.filename, None
-    return first.filename, outer.open(first)
+    yield first.filename, None if first.is_dir() else outer.open(first)
 
 
 def _records(stream) -> Iterator[list[str | None]]:
-    text = io.TextIOWrapper(stream, encoding="latin-1", newline="")
-    for fields in csv.reader(text, delimiter=";", quotechar='"', doublequote=True, strict=False):
-        if not fields:
-            continue
-        yield [f if f != "" else None for f in fields]
+    text = io.TextIOWrapper(stream, encoding="latin-1", newline="\n")
+    # The parser would end a record at a lone CR; a sign that Latin-1 lacks stands in for it.
+    lines = (LONE_CR.sub(CR_SIGN, line) if "\r" in line else line for line in text)
+    for fields in csv.reader(lines, delimiter=";", quotechar='"', doublequote=True, strict=False):
+        yield [f.replace(CR_SIGN, "\r") if f else None for f in fields] or [None]
 
 
 def _list_array(rows: list[list[str | None]]) -> pa.Array:
@@ -193,10 +194,10 @@ def _status_batch(path, status, count, error) -> pa.RecordBatch:
 
 
 def _scan_file(path, content, mode, member_glob, tagged, max_rows):
-    raw = _open_source(path, content)
-    member, stream = _member_stream(raw, mode, member_glob, path)
     count = 0
-    if stream is not None:
+    for member, stream in _member_streams(_open_source(path, content), mode, member_glob, path):
+        if stream is None:
+            continue
         buf: list = []
         start = 1
         for rec in _records(stream):
@@ -215,7 +216,7 @@ def _scan_file(path, content, mode, member_glob, tagged, max_rows):
         yield _status_batch(path, "ok", count, None)
 
 
-def _scanner(mode: str, member_glob: str | None, on_error: str, max_rows: int | None):
+def _scanner(mode: str, member_glob: str | None, on_error: str, max_rows: int | None, only_archives: bool = False):
     tagged = on_error == "status"
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,6 +228,8 @@ def _scanner(mode: str, member_glob: str | None, on_error: str, max_rows: int |
                 else [None] * len(paths)
             )
             for path, content in zip(paths, contents):
+                if only_archives and not zipfile.is_zipfile(_open_source(path, content)):
+                    continue
                 try:
                     yield from _scan_file(path, content, mode, member_glob, tagged, max_rows)
                 except ArchiveError as exc:
@@ -254,13 +257,15 @@ def scan_records(
     mode: str = ZIP,
     member: str | None = None,
     max_rows: int | None = None,
+    only_archives: bool = False,
 ) -> DataFrame:
     """Every CSV record of every file, failing with the archive's name on a bad one.
 
     ``member`` is the glob of the inner archive in :data:`NESTED` mode;
     ``max_rows`` keeps the first records of each file, in file order.
+    ``only_archives`` passes over files without a complete ZIP directory.
     """
-    return _files(files).mapInArrow(_scanner(mode, member, "fail", max_rows), RECORD_SCHEMA)
+    return _files(files).mapInArrow(_scanner(mode, member, "fail", max_rows, only_archives), RECORD_SCHEMA)
 
 
 def scan_with_status(

@@ -7,7 +7,7 @@ archive under a folder named by the batch id; a replayed batch rewrites the
 same folder.  The stream's checkpoint records which files were consumed, so
 after a stop the query resumes with the files not yet loaded, and a path seen
 once is never offered again.  An archive name that shows up again (in a
-later batch) is loaded only from its first batch.
+later batch) is loaded only from the first batch that could read it whole.
 """
 
 from __future__ import annotations
@@ -82,10 +82,10 @@ def _unreported_empty_archives(spark: SparkSession, watch_dir: str, out_dir: str
 
 
 def landed_status(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One status row per archive name: from the first batch that saw it."""
+    """One status row per archive name: from the first batch that read it whole, else the first that saw it."""
     tagged = spark.read.parquet(out_dir)
     st = tagged.filter(F.col("tipo") == "status").withColumn("_nome", archives.file_name("caminho"))
-    first = Window.partitionBy("_nome").orderBy("lote", "caminho")
+    first = Window.partitionBy("_nome").orderBy(F.col("status") != "ok", "lote", "caminho")
     return (
         st.withColumn("_n", F.row_number().over(first))
         .filter(F.col("_n") == 1)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadlake.layouts import COMPANY_FIELDS
-from cadlake.plans.loading import folder_files, land, land_resumable
+from cadlake.plans.loading import folder_files, land_resumable
 from cadlake.sources import archives
 
 CSV = (
@@ -121,5 +121,5 @@ def test_land_by_path_and_resume(spark, files, tmp_dir):
     assert first.records.count() == 4
     again = land_resumable(spark, found, COMPANY_FIELDS, os.path.join(tmp_dir, "work"), chunk_size=2)
     assert again.records.count() == 4 and again.status.count() == 4
-    once = land(spark, found, COMPANY_FIELDS, os.path.join(tmp_dir, "once"))
+    once = land_resumable(spark, found, COMPANY_FIELDS, os.path.join(tmp_dir, "once"))
     assert sorted(r.arquivo for r in once.records.collect()) == ["EMPRESAS1.ZIP"] + ["Empresas0.zip"] * 3
