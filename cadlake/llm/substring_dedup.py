@@ -31,7 +31,8 @@ LOCAL_BYTES = 48 << 20  # strings a task remembers to send each once
 LAST = np.uint64(1 << 63)
 NO_ID = (1 << 63) - 1
 CELLS = 1 << 20
-PLACES = "key long, doc_id long, place long"  # place: first word, number of words, minimiser's place in 48, 8 and 8 bits
+# place: first word, number of words and the minimiser's place in 48, 8 and 8 bits.  deal: what rows are dealt by.
+PLACES = "deal long, key long, doc_id long, place long, is_shared boolean"
 PIECES = "key long, doc_id long, start int, words int, at int, packed binary"
 
 
@@ -98,23 +99,29 @@ def _place(frequent: np.ndarray):
                     keys.append(key)
                     places.append(place)
             if ids:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (keys, ids, places)], names=["key", "doc_id", "place"])
+                key, doc_id, place = (np.concatenate(c) for c in (keys, ids, places))
+                _, first, own, number = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+                # What repeats here is shared for certain; one row tells the other tasks, the rest go anywhere.
+                deal = place * 0x9E3779B1 ^ doc_id
+                deal[first] = key[first]
+                columns = deal, key, doc_id, place, number[own] > 1
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["deal", "key", "doc_id", "place", "is_shared"])
 
     return run
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key, those whose key a neighbour has too."""
+    """Of rows sorted by ``deal``, those that a neighbour equals in it or that are known to be shared."""
     last, is_sent = None, False
     for batch in batches:
         rows = pa.Table.from_batches([batch] if last is None else [last, batch])
-        key = rows["key"].to_numpy()
-        same = key[1:] == key[:-1]
-        keep = np.concatenate(([False], same)) | np.concatenate((same, [False]))
+        deal = rows["deal"].to_numpy()
+        same = deal[1:] == deal[:-1]
+        keep = np.concatenate(([False], same)) | np.concatenate((same, [False])) | rows["is_shared"].to_numpy()
         if is_sent:
             keep[0] = False  # the row before this batch went out with the one before it
         yield from rows.filter(pa.array(keep)).to_batches()
-        is_sent = bool(same[-1]) if len(same) else is_sent
+        is_sent = bool(keep[-1]) or (is_sent and len(keep) == 1)
         last = batch.slice(batch.num_rows - 1)
 
 
@@ -202,7 +209,7 @@ def _by_id(docs: DataFrame) -> DataFrame:
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """``doc_id, low, high``: word ranges of ``docs`` covered by windows that also start earlier."""
     rows = _by_id(docs)
-    places = rows.mapInArrow(_place(frequent_groups(docs)), PLACES).repartition("key").sortWithinPartitions("key").mapInArrow(_shared, PLACES)
+    places = rows.mapInArrow(_place(frequent_groups(docs)), PLACES).repartition("deal").sortWithinPartitions("deal").mapInArrow(_shared, PLACES)
     own = places.groupBy("doc_id").agg(F.collect_set(F.struct("key", "place")).alias("own"))
     packed = rows.join(own, "doc_id").mapInArrow(_pack, PIECES)
     return packed.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInArrow(_repeats, "doc_id long, low int, high int")

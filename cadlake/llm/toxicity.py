@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +32,9 @@ TOXIC_FROM = 0.3  # chance of being at all severe from which a text counts as to
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Feature hashes with their weights, and the rising thresholds between grades."""
+    """Features with their weights, and the rising thresholds between grades."""
 
-    features: dict[int, int]
+    features: dict[str, int]
     weights: np.ndarray
     thresholds: np.ndarray
 
@@ -44,21 +43,23 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - score[:, None], -50, 50)))
 
 
-def word_features(word: str) -> set[int]:
-    """Hashes of the word and its pieces; none for punctuation."""
+def word_features(word: str) -> set[str]:
+    """The word (marked by "=") and its pieces; none for punctuation."""
     word = word.lower().strip(EDGES)
     if not word:
         return set()
     marked = f"^{word[:200]}$"
-    pieces = {marked[k : k + n] for n in PIECES for k in range(len(marked) - n + 1)}
-    return {xxhash.xxh32_intdigest(p) for p in pieces | {"=" + word}}
+    found = {marked[k : k + n] for n in PIECES for k in range(len(marked) - n + 1)}
+    found.add("=" + word)
+    return found
 
 
 class TextFeatures:
     """Positions of the known features that a text holds; remembers words."""
 
-    def __init__(self, known: dict[int, int]):
+    def __init__(self, known: dict[str, int]):
         self.known = known
+        self.names = known.keys()
         self.words: dict[str, tuple[int, ...]] = {}
 
     def __call__(self, text: str | None) -> list[int]:
@@ -69,7 +70,7 @@ class TextFeatures:
         for word in set((text or "").split()):
             own = words.get(word)
             if own is None:
-                own = words[word] = tuple(self.known[f] for f in word_features(word) if f in self.known)
+                own = words[word] = tuple(self.known[f] for f in word_features(word) & self.names)
             if own:
                 found.update(own)
         return sorted(found)
@@ -86,10 +87,10 @@ def _sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: tuple[Counter, Counter] = (Counter(), Counter())
-    words: dict[str, set[int]] = {}
+    words: dict[str, set[str]] = {}
     for batch in batches:
         for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
-            found: set[int] = set()
+            found: set[str] = set()
             for word in set((text.as_py() or "").split()):
                 if word not in words:
                     words[word] = word_features(word)
@@ -99,7 +100,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 words.clear()
     names = list(counts[1])  # what no toxic text holds cannot point to one
     yield pa.RecordBatch.from_arrays(
-        [pa.array(names, pa.int64()), pa.array([counts[1][f] for f in names], pa.int64()), pa.array([counts[0][f] for f in names], pa.int64())],
+        [pa.array(names, pa.string()), pa.array([counts[1][f] for f in names], pa.int64()), pa.array([counts[0][f] for f in names], pa.int64())],
         names=["feature", "toxic", "other"],
     )
 
@@ -147,7 +148,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = 4000, feature
     bad, good = totals.get(1, 0), totals.get(0, 0)
     if not bad or not good:
         return SeverityModel({}, np.zeros(0), 50.0 + np.arange(levels - 1))
-    counted = rows.mapInArrow(_count_features, "feature long, toxic long, other long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    counted = rows.mapInArrow(_count_features, "feature string, toxic long, other long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     odds = (F.col("toxic") + 0.5) / (bad + 1) / ((F.col("other") + 0.5) / (good + 1))
     telling = counted.filter(F.col("toxic") >= max(3, math.ceil(bad / 500))).withColumn("worth", F.col("toxic") * F.log(odds))
     best = telling.filter(odds > 3).orderBy(F.desc("worth"), "feature").limit(features).collect()
