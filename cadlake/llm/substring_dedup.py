@@ -76,9 +76,12 @@ def frequent_groups(docs: DataFrame) -> np.ndarray:
 
 
 def _super_kmers(words: list[bytes], known: _WordHashes, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Minimiser and place of each run of windows that share one."""
+    """Minimiser and place of each run of windows that share one; ``frequent`` is in rising order."""
     value = _group_hashes(words, known)
-    rank = np.where(np.isin(value, frequent), value | LAST, value) if len(frequent) else value
+    rank = value
+    if len(frequent):
+        nearest = frequent[np.minimum(np.searchsorted(frequent, value), len(frequent) - 1)]
+        rank = np.where(nearest == value, value | LAST, value)
     inside = WINDOW - GROUP + 1
     least = np.lib.stride_tricks.sliding_window_view(rank, inside).argmin(axis=1) + np.arange(len(words) - WINDOW + 1)
     first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
