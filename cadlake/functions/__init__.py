@@ -20,6 +20,7 @@ from cadlake.functions.parsing import (
     parse_code_or_zero,
     parse_compact_date,
     parse_decimal_comma,
+    parse_money_or_null,
     strict_int_cast,
     strip_leading_zeros,
     trim_text,
@@ -43,6 +44,7 @@ __all__ = [
     "parse_code_or_zero",
     "parse_compact_date",
     "parse_decimal_comma",
+    "parse_money_or_null",
     "strict_int_cast",
     "strip_leading_zeros",
     "trim_text",

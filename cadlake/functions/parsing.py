@@ -106,16 +106,21 @@ def strict_int_cast(c: Column | str) -> Column:
     return _col(c).cast("int")
 
 
-def parse_decimal_comma(c: Column | str) -> Column:
+def parse_money_or_null(c: Column | str) -> Column:
     """Money with a decimal comma: every ',' becomes '.', then a decimal rounded half up.
 
-    Unreadable text, infinities and amounts of 10^16 or more give 0, so a
-    thousands dot (``1.000,00``) also gives 0.
+    Unreadable text, infinities and amounts of 10^16 or more give null, so a
+    thousands dot (``1.000,00``) also gives null.
     """
     d = F.translate(trim_text(c), ",", ".").try_cast("decimal(38,18)")
     rounded = F.round(d, 2)
     ok = F.abs(rounded) < F.lit(_CAPITAL_LIMIT)
-    return F.coalesce(F.when(ok, rounded.cast(MONEY)), F.lit(0).cast(MONEY))
+    return F.when(ok, rounded.cast(MONEY))
+
+
+def parse_decimal_comma(c: Column | str) -> Column:
+    """As :func:`parse_money_or_null`, but anything unreadable gives 0."""
+    return F.coalesce(parse_money_or_null(c), F.lit(0).cast(MONEY))
 
 
 def parse_compact_date(c: Column | str) -> Column:

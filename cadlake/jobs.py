@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadlake.layouts import CODE_FIELDS, COMPANY_FIELDS
-from cadlake.plans import accounts, dashboard, gold, quality, reports, silver
+from cadlake.plans import accounts, companies, dashboard, gold, industries, quality, reports, silver
 from cadlake.sinks import export
 from cadlake.sources import archives
 from cadlake.session import scratch_path, staged
 from cadlake.sinks import tables as table_sink
-from cadlake.sources.tables import snapshot_table
+from cadlake.sources.tables import query_tables, snapshot_table
 
 # The branch-heaviest city name of the snapshot, used by the single-city slice.
 BUSIEST_CITY = "PORTO VELHACO DA SERRA"
@@ -129,8 +129,97 @@ def approx_companies_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.approx_companies_by_city(market_slice(spark, folder, keep_key=True))
 
 
+def dashboard_page(
+    spark: SparkSession,
+    folder: str,
+    setor: str = dashboard.ALL_INDUSTRIES,
+    cidade: str = dashboard.ALL_CITIES,
+    root: str | None = None,
+) -> DataFrame:
+    """The whole dashboard page of one filter choice, read from the published gold table.
+
+    Gold is taken from ``root`` and published there first if it is missing.
+    The ranking's full rows are published as ``painel_ranking``.
+    """
+    root = root or scratch_path(spark, "tables")
+    if not table_sink.table_exists(root, "empresas_gold"):
+        table_sink.publish(gold_rows(spark, folder), root, "empresas_gold")
+    published = table_sink.read_table(spark, root, "empresas_gold")
+    chosen = dashboard.market_slice(published, reference(spark, folder, "cnaes"), reference(spark, folder, "municipios"), setor, cidade)
+    table_sink.publish(dashboard.top_companies(chosen), root, "painel_ranking")
+    cells = staged(dashboard.page_cells(chosen), "page-cells")
+    return dashboard.dashboard_page(cells, table_sink.read_table(spark, root, "painel_ranking"))
+
+
+# ------------------------------------------------------- companies and branches
+
+
+def branches_per_company(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """How many companies have how many branches; publishes each company's count as ``filiais_por_empresa``."""
+    root = root or scratch_path(spark, "tables")
+    table_sink.publish(companies.branch_counts(_t(spark, folder, "empresas"), _t(spark, folder, "estabelecimentos")), root, "filiais_por_empresa")
+    return companies.branches_per_company(table_sink.read_table(spark, root, "filiais_por_empresa"))
+
+
+def gold_orphans(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Records the gold join loses; publishes them as ``orfaos`` and their counts as ``orfaos_por_arquivo``."""
+    root = root or scratch_path(spark, "tables")
+    table_sink.publish(companies.orphans(_t(spark, folder, "empresas"), _t(spark, folder, "estabelecimentos")), root, "orfaos")
+    lost = table_sink.read_table(spark, root, "orfaos")
+    table_sink.publish(companies.orphans_by_archive(lost), root, "orfaos_por_arquivo")
+    return lost
+
+
+def capital_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies and capital per state of the head office."""
+    return companies.capital_by_state(silver_companies(spark, folder), _t(spark, folder, "estabelecimentos"))
+
+
+def industry_openings_closures(spark: SparkSession, folder: str) -> DataFrame:
+    """Openings, closures and their balance per industry and year."""
+    return industries.openings_closures(_t(spark, folder, "estabelecimentos"), reference(spark, folder, "cnaes"))
+
+
+def industry_presence(spark: SparkSession, folder: str) -> DataFrame:
+    """Branches and companies per industry code, secondary activities included."""
+    return industries.industry_presence(_t(spark, folder, "estabelecimentos"))
+
+
+def cleaning_losses(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Values the cleaning cannot read, per archive and field; publishes them as ``valores_invalidos``."""
+    root = root or scratch_path(spark, "tables")
+    readings = quality.field_readings(_t(spark, folder, "empresas"), quality.COMPANY_READERS).unionByName(
+        quality.field_readings(_t(spark, folder, "estabelecimentos"), quality.BRANCH_READERS)
+    )
+    table_sink.publish(readings.filter("invalido").drop("vazio", "invalido"), root, "valores_invalidos")
+    return quality.cleaning_losses(readings)
+
+
 # --------------------------------------------------------------------- reports
 
+LEGAL_FORM_CAPITAL = """
+SELECT n.descricao AS natureza, e.capital_social
+FROM empresas_amostra e JOIN naturezas_referencia n ON CAST(e.natureza_juridica AS INT) = CAST(n.codigo AS INT)
+WHERE e.capital_social > :minimo
+"""
+
+
+def published_sql(
+    spark: SparkSession, folder: str, statement: str = LEGAL_FORM_CAPITAL, values: dict | None = None, root: str | None = None
+) -> DataFrame:
+    """The rows of an analyst's read-only SQL statement with named parameters.
+
+    It can name every table a refresh publishes: those under ``root``, or the
+    same tables derived from the landed ones when no ``root`` is given.
+    """
+    if root:
+        names = [*silver.REFERENCE_TABLES.values(), "empresas_amostra", "empresas_gold"]
+        tables = {name: table_sink.read_table(spark, root, name) for name in names if table_sink.table_exists(root, name)}
+    else:
+        tables = {published: reference(spark, folder, landed) for landed, published in silver.REFERENCE_TABLES.items()}
+        tables |= {"empresas_amostra": loaded_companies(spark, folder), "empresas_gold": gold_rows(spark, folder)}
+    return query_tables(spark, tables, statement, {"minimo": 0} if values is None else values)
+
 
 def _legal_form_rows(spark: SparkSession, folder: str) -> DataFrame:
     return reports.legal_form_rows(
@@ -154,6 +243,11 @@ def capital_band_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.capital_band_counts(_legal_form_rows(spark, folder))
 
 
+def legal_form_band_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies per legal form and capital band."""
+    return reports.legal_form_band_matrix(_legal_form_rows(spark, folder))
+
+
 def executive_summary(
     spark: SparkSession, folder: str, agora: dt.datetime = reports.DEFAULT_REPORT_TIME
 ) -> DataFrame:

@@ -73,14 +73,18 @@ def land_resumable(
     chunk_size: int | None = None,
     mode: str = archives.ZIP,
     max_rows: int | None = None,
+    columns: list[str] | None = None,
 ) -> Landed:
     """Decode all ``files`` once into ``work_dir``; return promoted records and statuses.
 
     Archives land in committed chunks (by default four per core of the cluster),
     so a restarted run resumes where it stopped.  ``work_dir`` must be the same across attempts.  Archives are told apart by
-    path; one already in the status log is never landed again.
+    path; one already in the status log is never landed again.  Only ``columns``
+    are kept of the ``fields`` (all by default).
     """
     status_dir = f"{work_dir}/status"
+    columns = columns or fields
+    kept = F.array(*[F.get("campos", F.lit(fields.index(name))) for name in columns])
     chunk_size = chunk_size or 4 * spark.sparkContext.defaultParallelism
     status_schema = f"{archives.STATUS_SCHEMA}, lote string"
     done = (
@@ -95,7 +99,7 @@ def land_resumable(
         chunk = files.filter(F.col("caminho").isin(todo_paths[start : start + chunk_size]))
         tagged = archives.scan_with_status(archives.one_task_per_file(chunk), mode, None, max_rows)
         chunk_dir = f"{work_dir}/chunks/{chunk_id}"
-        tagged.write.parquet(chunk_dir)
+        tagged.withColumn("campos", F.when(F.col("campos").isNotNull(), kept)).write.parquet(chunk_dir)
         staged = spark.read.parquet(chunk_dir)
         archives.statuses(staged).withColumn("lote", F.lit(chunk_id)).write.mode("append").parquet(
             status_dir
@@ -103,12 +107,12 @@ def land_resumable(
     if not path_exists(status_dir):
         empty = spark.createDataFrame([], archives.TAGGED_SCHEMA)
         return Landed(
-            archives.project_layout(archives.promote(empty, archives.statuses(empty)), fields),
+            archives.project_layout(archives.promote(empty, archives.statuses(empty)), columns),
             archives.statuses(empty),
         )
     log = spark.read.schema(status_schema).parquet(status_dir)
     chunk_ids = sorted(r["lote"] for r in log.select("lote").distinct().collect())
     staged = spark.read.parquet(*[f"{work_dir}/chunks/{c}" for c in chunk_ids])
     status = log.select("caminho", "status", "registros", "erro")
-    records = archives.project_layout(archives.promote(staged, status), fields)
+    records = archives.project_layout(archives.promote(staged, status), columns)
     return Landed(records, status)

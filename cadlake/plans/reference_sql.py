@@ -206,3 +206,93 @@ counts AS (SELECT tabela, codigo, count(*) AS linhas FROM codes GROUP BY tabela,
 SELECT tabela, codigo, CASE WHEN codigo IS NULL THEN 'codigo_invalido' ELSE 'codigo_repetido' END AS motivo, linhas
 FROM counts WHERE codigo IS NULL OR linhas >= 2
 """
+
+_KEYS_CTE = f"""
+WITH c AS (SELECT ltrim({_tok('cnpj_basico')}, '0') AS k, arquivo FROM empresas),
+b AS (SELECT ltrim({_tok('cnpj_basico')}, '0') AS k, arquivo FROM estabelecimentos)
+"""
+
+BRANCHES_PER_COMPANY_SQL = _KEYS_CTE + """
+, n AS (
+    SELECT k, count(*) AS registros, (SELECT count(*) FROM b WHERE b.k = c.k) AS filiais
+    FROM c WHERE k IS NOT NULL GROUP BY k)
+SELECT filiais AS estabelecimentos, count(*) AS empresas, CAST(sum(registros * filiais) AS BIGINT) AS linhas_gold
+FROM n GROUP BY filiais
+"""
+
+GOLD_ORPHANS_SQL = _KEYS_CTE + """
+SELECT 'empresa' AS lado, k AS cnpj_basico, arquivo, count(*) AS linhas
+FROM c WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.k = c.k) GROUP BY k, arquivo
+UNION ALL
+SELECT 'estabelecimento', k, arquivo, count(*)
+FROM b WHERE NOT EXISTS (SELECT 1 FROM c WHERE b.k = c.k) GROUP BY k, arquivo
+"""
+
+CAPITAL_BY_STATE_SQL = f"""
+WITH c AS (SELECT ltrim({_tok('cnpj_basico')}, '0') AS k, {_money(_tok('capital_social'))} AS capital FROM empresas),
+b AS (SELECT ltrim({_tok('cnpj_basico')}, '0') AS k, {_tok('uf')} AS uf FROM estabelecimentos WHERE cnpj_ordem = '0001')
+SELECT uf, count(DISTINCT c.k) AS empresas, CAST(sum(capital) AS DECIMAL(28,2)) AS capital_social
+FROM c JOIN b ON c.k = b.k WHERE capital > 0 AND uf IS NOT NULL GROUP BY uf
+"""
+
+LEGAL_FORM_BAND_MATRIX_SQL = _LEGAL_FORM_CTE + """
+, bands(ordem, faixa_capital, lo, hi) AS (VALUES
+    (1, 'Até 10k', 0, 10000), (2, '10k - 100k', 10000, 100000),
+    (3, '100k - 1M', 100000, 1000000), (4, 'Acima de 1M', 1000000, NULL))
+SELECT natureza, ordem, faixa_capital, count(*) FILTER (WHERE capital_social > lo AND (hi IS NULL OR capital_social <= hi)) AS qtd
+FROM j CROSS JOIN bands WHERE natureza IS NOT NULL GROUP BY natureza, ordem, faixa_capital
+"""
+
+INDUSTRY_OPENINGS_CLOSURES_SQL = f"""
+WITH cn AS (SELECT {_code_null(_tok('codigo'))} AS codigo, {_tok('descricao')} AS setor FROM cnaes),
+b AS (
+    SELECT setor, year({_date8(_tok('data_abertura'))}) AS aberta,
+           CASE WHEN situacao_cadastral = '08' THEN year({_date8(_tok('data_situacao_cadastral'))}) END AS baixada
+    FROM estabelecimentos JOIN cn ON {_code_zero(_tok('cnae_fiscal'))} = codigo WHERE setor IS NOT NULL),
+e AS (SELECT setor, aberta AS ano, 1 AS abriu, 0 AS fechou FROM b UNION ALL SELECT setor, baixada, 0, 1 FROM b)
+SELECT setor, CAST(ano AS INTEGER) AS ano, CAST(sum(abriu) AS BIGINT) AS aberturas, CAST(sum(fechou) AS BIGINT) AS baixas,
+       CAST(sum(abriu) - sum(fechou) AS BIGINT) AS saldo
+FROM e WHERE ano IS NOT NULL GROUP BY setor, ano
+"""
+
+INDUSTRY_PRESENCE_SQL = f"""
+WITH b AS (
+    SELECT row_number() OVER () AS linha, ltrim({_tok('cnpj_basico')}, '0') AS k,
+           {_code_zero(_tok('cnae_fiscal'))} AS principal, {_tok('cnae_fiscal_secundaria')} AS lista
+    FROM estabelecimentos),
+t AS (SELECT linha, k, unnest(string_split(lista, ',')) AS texto FROM b WHERE lista IS NOT NULL),
+u AS (
+    SELECT k, principal AS cnae, 1 AS p, 0 AS s FROM b
+    UNION ALL SELECT k, cnae, 0, 1 FROM (SELECT DISTINCT linha, k, {_code_zero(_tok('texto'))} AS cnae FROM t))
+SELECT cnae, CAST(sum(p) AS BIGINT) AS principal, CAST(sum(s) AS BIGINT) AS secundaria, count(DISTINCT k) AS empresas
+FROM u WHERE cnae <> 0 GROUP BY cnae
+"""
+
+
+def _losses(table: str, field: str, read: str) -> str:
+    return f"""
+SELECT arquivo, '{field}' AS campo, count(*) AS linhas, count(*) FILTER (WHERE {_tok(field)} IS NULL) AS vazios,
+       count(*) FILTER (WHERE {_tok(field)} IS NOT NULL AND {read} IS NULL) AS invalidos
+FROM {table} GROUP BY arquivo
+"""
+
+
+CLEANING_LOSSES_SQL = "UNION ALL".join(
+    [
+        _losses("empresas", "natureza_juridica", _code_null("natureza_juridica")),
+        _losses(
+            "empresas",
+            "capital_social",
+            f"(CASE WHEN abs(round(TRY_CAST(replace({_trim('capital_social')}, ',', '.') AS DECIMAL(38,18)), 2)) < 10000000000000000 THEN 1 END)",
+        ),
+        _losses("estabelecimentos", "data_abertura", _date8("data_abertura")),
+        _losses("estabelecimentos", "cnae_fiscal", _code_null("cnae_fiscal")),
+        _losses("estabelecimentos", "cod_municipio", _code_null("cod_municipio")),
+    ]
+)
+
+LEGAL_FORM_CAPITAL_SQL = f"""
+SELECT {_tok('descricao')} AS natureza, {_money(_tok('capital_social'))} AS capital_social
+FROM empresas JOIN naturezas ON {_code_zero(_tok('natureza_juridica'))} = {_code_null(_tok('codigo'))}
+WHERE {_money(_tok('capital_social'))} > 0
+"""

@@ -47,6 +47,11 @@ def capital_band_counts(joined: DataFrame) -> DataFrame:
     return agg.band_histogram(joined, "capital_social")
 
 
+def legal_form_band_matrix(joined: DataFrame) -> DataFrame:
+    """Joined rows per legal form and capital band; every legal form has all four bands."""
+    return agg.band_histogram(joined.filter("natureza IS NOT NULL"), "capital_social", "natureza")
+
+
 def executive_summary(companies: DataFrame, agora: dt.datetime = DEFAULT_REPORT_TIME) -> DataFrame:
     """Count, exact sum, maximum and mean of positive capital, with Brazilian texts."""
     positive = companies.filter(F.col("capital_social") > 0)

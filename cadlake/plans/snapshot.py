@@ -30,6 +30,10 @@ CODE_ARCHIVES = {
 }
 
 
+# Branch fields that the typed branch rows are made from.
+GOLD_BRANCH_FIELDS = ["cnpj_basico", "cnpj_ordem", "data_abertura", "cnae_fiscal", "cod_municipio"]
+
+
 @dataclass
 class StepReport:
     """Row counts a step read and wrote, and the archives it could not read."""
@@ -112,7 +116,7 @@ def build_gold(
     rows the join produced and the rows written.
     """
     companies = land_resumable(spark, company_files, COMPANY_FIELDS, f"{work_dir}/empresas", max_rows=max_rows)
-    branches = land_resumable(spark, branch_files, BRANCH_FIELDS, f"{work_dir}/estabelecimentos", max_rows=max_rows)
+    branches = land_resumable(spark, branch_files, BRANCH_FIELDS, f"{work_dir}/estabelecimentos", max_rows=max_rows, columns=GOLD_BRANCH_FIELDS)
     joined = gold_plan.build_gold(companies.records, branches.records)
     _, written = sink.publish_if_not_empty(joined, root, "empresas_gold")
 
@@ -148,7 +152,8 @@ def refresh_snapshot(
 
     Every step publishes its table whole.  Landing is resumable in every step,
     so rerunning with the same ``work_dir`` after a stop continues with the
-    archives not yet landed and republishes.
+    archives not yet landed and republishes.  The companies table and gold share
+    one landing of the company archives.
     """
     _, dims = load_dimensions(spark, folder, root, f"{work_dir}/dimensoes")
     companies, _ = load_companies(spark, folder, root, f"{work_dir}/empresas")
@@ -158,7 +163,7 @@ def refresh_snapshot(
         & F.upper(archives.file_name("caminho")).endswith(".ZIP")
     )
     company_files = archives.discover_company_archives(listing)
-    gold, _ = build_gold(spark, company_files, branch_files, root, f"{work_dir}/gold")
+    gold, _ = build_gold(spark, company_files, branch_files, root, work_dir)
     counts = dict(dims.counts)
     counts["empresas_amostra"] = companies.count()
     counts["empresas_gold"] = gold.count()

@@ -15,6 +15,12 @@ def snapshot_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def table_scan(spark: SparkSession, sql: str, **args) -> DataFrame:
-    """The result of a SQL query over registered views, with named parameters."""
-    return spark.sql(sql, args=args or None)
+def query_tables(spark: SparkSession, tables: dict[str, DataFrame], statement: str, values: dict | None = None) -> DataFrame:
+    """The rows of a SQL query over ``tables``, which it names by their keys.
+
+    ``values`` fill the statement's named parameters (``:name``) as data, never
+    as SQL.  The statement runs as a subquery, so one that writes is refused.
+    """
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    return spark.sql(f"SELECT * FROM (\n{statement.strip().rstrip(';')}\n)", args=values or {})

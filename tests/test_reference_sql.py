@@ -31,6 +31,14 @@ PAIRS = {
     "lookup_accounts": (jobs.lookup_accounts, q.REQUESTED_ACCOUNTS_SQL),
     "archive_discovery": (jobs.archive_discovery, q.COMPANY_ARCHIVES_SQL),
     "dimension_code_check": (jobs.dimension_code_check, q.DIMENSION_CODE_CHECK_SQL),
+    "branches_per_company": (jobs.branches_per_company, q.BRANCHES_PER_COMPANY_SQL),
+    "gold_orphans": (jobs.gold_orphans, q.GOLD_ORPHANS_SQL),
+    "capital_by_state": (jobs.capital_by_state, q.CAPITAL_BY_STATE_SQL),
+    "industry_openings_closures": (jobs.industry_openings_closures, q.INDUSTRY_OPENINGS_CLOSURES_SQL),
+    "industry_presence": (jobs.industry_presence, q.INDUSTRY_PRESENCE_SQL),
+    "cleaning_losses": (jobs.cleaning_losses, q.CLEANING_LOSSES_SQL),
+    "published_sql": (jobs.published_sql, q.LEGAL_FORM_CAPITAL_SQL),
+    "legal_form_band_matrix": (jobs.legal_form_band_matrix, q.LEGAL_FORM_BAND_MATRIX_SQL),
 }
 
 
