@@ -23,6 +23,7 @@ from cadlake.session import staged
 SPACE = r"[\x20\x09-\x0D]+"
 MAX_DEPTH = 18  # the directory never has more than 2**18 entries
 LOCAL_BYTES = 32 << 20  # texts a task remembers while merging its own copies
+ENTRY_BYTES = 256  # what a remembered text costs besides its characters
 LOCAL_IDS = 10_000  # ids per row, so that a hot text's ids spread over many rows
 
 
@@ -73,7 +74,7 @@ def _merge_own_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             entry = known.get(text)
             if entry is None:
                 known[text] = entry = (key, [])
-                held += len(text)
+                held += len(text) + ENTRY_BYTES
             entry[1].append(doc_id)
             if held > LOCAL_BYTES or len(entry[1]) >= LOCAL_IDS:
                 yield rows()
