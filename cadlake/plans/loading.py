@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadlake.sources import archives
+from cadlake.sources.files import file_system
 
 FILE_SCHEMA = T.StructType(
     [
@@ -30,22 +31,16 @@ FILE_SCHEMA = T.StructType(
 )
 
 
-def _fs(path: str):
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
-
-
 def folder_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of ``folder`` (path, modification time, size), empty files included.
 
     Only file metadata is listed on the driver; contents are opened by tasks.
     """
-    fs, local = _fs(folder)
+    fs, local = file_system(folder)
     infos = fs.get_file_info(pafs.FileSelector(local, recursive=False))
-    prefix = folder.split("://", 1)[0] + "://" if "://" in folder else ""
+    store = folder.rstrip("/").removesuffix(local.rstrip("/"))  # scheme and host, which paths within a store lack
     rows = [
-        (prefix + i.path if prefix and not i.path.startswith(prefix) else i.path, i.mtime, i.size)
+        (store + i.path, i.mtime, i.size)
         for i in infos
         if i.type == pafs.FileType.File
     ]
@@ -53,7 +48,7 @@ def folder_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def path_exists(path: str) -> bool:
-    fs, local = _fs(path)
+    fs, local = file_system(path)
     return fs.get_file_info(local).type != pafs.FileType.NotFound
 
 

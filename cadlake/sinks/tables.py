@@ -17,18 +17,14 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cadlake.sources.files import file_system
+
 POINTER = "_current"
 
 # Versions written by this process; only these may be dropped by it.
 _WRITTEN_HERE: set[str] = set()
 
 
-def _fs(path: str) -> tuple[pafs.FileSystem, str]:
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
-
-
 def _join(*parts: str) -> str:
     return "/".join(p.rstrip("/") for p in parts)
 
@@ -39,7 +35,7 @@ def table_path(root: str, name: str) -> str:
 
 def current_version(root: str, name: str) -> str | None:
     """Path of the live version of ``name``, or None when the table does not exist."""
-    fs, base = _fs(table_path(root, name))
+    fs, base = file_system(table_path(root, name))
     pointer = _join(base, POINTER)
     if fs.get_file_info(pointer).type != pafs.FileType.File:
         return None
@@ -53,7 +49,7 @@ def table_exists(root: str, name: str) -> bool:
 
 
 def _switch(root: str, name: str, version: str) -> None:
-    fs, base = _fs(table_path(root, name))
+    fs, base = file_system(table_path(root, name))
     tmp = _join(base, f".{POINTER}.{uuid.uuid4().hex}")
     with fs.open_output_stream(tmp) as f:
         f.write(version.encode("utf-8"))
@@ -119,7 +115,7 @@ def drop_version(path: str) -> bool:
     """Delete a superseded version written by this process; other paths are left alone."""
     if path not in _WRITTEN_HERE:
         return False
-    fs, local = _fs(path)
+    fs, local = file_system(path)
     fs.delete_dir(local)
     _WRITTEN_HERE.discard(path)
     return True

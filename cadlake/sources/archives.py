@@ -32,6 +32,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadlake.sources.files import file_system
+
 csv.field_size_limit(sys.maxsize)
 
 RECORD_SCHEMA = "caminho string, membro string, registro int, campos array<string>"
@@ -109,14 +111,7 @@ def one_task_per_file(files: DataFrame, path_col: str = "caminho") -> DataFrame:
 def _open_source(path: str, content: bytes | None):
     if content is not None:
         return io.BytesIO(content)
-    import pyarrow.fs as pafs
-
-    if path.startswith("file:"):
-        fs, local = pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-    elif "://" in path:
-        fs, local = pafs.FileSystem.from_uri(path)
-    else:
-        fs, local = pafs.LocalFileSystem(), path
+    fs, local = file_system(path)
     return fs.open_input_file(local)
 
 

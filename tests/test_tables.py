@@ -3,8 +3,10 @@ import os
 from pyspark.sql import functions as F
 
 from cadlake.layouts import ACCOUNT_SCHEMA
+from cadlake.plans.loading import folder_files
 from cadlake.sinks import export
 from cadlake.sinks import tables as sink
+from cadlake.sources.files import arrow_uri
 
 
 def test_publish_keeps_reader_safe(spark, tmp_dir):
@@ -40,3 +42,17 @@ def test_csv_export_round_trip(spark, tmp_dir):
     assert sorted(back.collect()) == sorted(df.collect())
     first_lines = {open(os.path.join(target, f), encoding="utf-8").readline() for f in os.listdir(target) if f.endswith(".csv")}
     assert first_lines == {"razao_social;capital_social;setor;cidade\n"}
+
+
+def test_paths_of_other_stores():
+    assert arrow_uri("s3a://bucket/a b/Empresas0.zip") == "s3://bucket/a b/Empresas0.zip"
+    assert arrow_uri("hdfs://host:8020/t") == "hdfs://host:8020/t" and arrow_uri("/t") == "/t"
+
+
+def test_tables_and_listings_by_file_uri(spark, tmp_dir):
+    sink.publish(spark.range(3), f"file://{tmp_dir}", "u")
+    assert sink.read_table(spark, tmp_dir, "u").count() == 3
+    assert sink.read_table(spark, f"file://{tmp_dir}", "u").count() == 3
+    open(os.path.join(tmp_dir, "Empresas0.zip"), "wb").close()
+    for folder in (tmp_dir, f"file://{tmp_dir}", f"file:{tmp_dir}/"):
+        assert [r["caminho"] for r in folder_files(spark, folder).collect()] == [f"{folder.rstrip('/')}/Empresas0.zip"]
