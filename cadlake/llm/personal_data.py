@@ -54,13 +54,12 @@ def pattern_spans(text: Column) -> Column:
 
 
 def _terms_near(text: Column, entity: Column) -> Column:
-    """Whole words on both sides of an entity: ``term, start, end``, and a hash of the surroundings."""
+    """Whole words on both sides of an entity: ``entity, term, start, end``."""
     low = F.greatest(entity["start"] - NEARBY, F.lit(0))
     before = F.substring(text, low + 1, entity["start"] - low)
     after = F.substring(text, entity["end"] + 1, F.lit(NEARBY))
     left = F.filter(find(before, TERM, "term"), lambda s: (s["start"] > 0) | (low == 0))
     right = F.filter(find(after, TERM, "term"), lambda s: s["end"] < NEARBY)
-    around = F.xxhash64(before, after)
 
     def placed(found: Column, offset: Column) -> Column:
         return F.transform(
@@ -70,7 +69,6 @@ def _terms_near(text: Column, entity: Column) -> Column:
                 F.lower(s["value"]).alias("term"),
                 (s["start"] + offset).alias("start"),
                 (s["end"] + offset).alias("end"),
-                around.alias("around"),
             ),
         )
 
@@ -80,14 +78,17 @@ def _terms_near(text: Column, entity: Column) -> Column:
 def revealing_terms(near: DataFrame, docs: DataFrame, threshold: float, support: int) -> DataFrame:
     """``entity, term`` pairs whose mutual information reaches ``threshold`` of the entity's information.
 
-    ``near`` has one row per term beside an entity.  Pairs seen in fewer than
-    ``support`` different surroundings are chance; copies of a text count once.
+    ``near`` has one row per term beside an entity, with the ``row`` hash of its
+    text.  Everything is counted in distinct texts, so copies change nothing.
+    Pairs seen in fewer than ``support`` texts are chance.
     """
-    words = docs.select(F.explode(F.split(F.lower(F.col("text").cast("string")), r"[^\p{L}]+")).alias("term")).filter(F.length("term") >= 4)
-    counts = staged(words.groupBy("term").agg(F.count("*").alias("n_term")), "term-counts")
-    total = counts.agg(F.sum("n_term")).first()[0] or 1
-    pairs = near.select("entity", "term", "around").distinct().groupBy("entity", "term").agg(F.count("*").alias("n_pair"))
-    entities = near.groupBy("entity").agg(F.count("*").alias("n_entity"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    terms = F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))
+    texts = docs.select(F.xxhash64(text).alias("row"), terms.alias("terms")).dropDuplicates(["row"])
+    counts = staged(texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_term")), "term-counts")
+    total = docs.select(F.xxhash64(text).alias("row")).distinct().count() or 1
+    pairs = near.select("entity", "term", "row").distinct().groupBy("entity", "term").agg(F.count("*").alias("n_pair"))
+    entities = near.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     known = pairs.filter(F.col("n_pair") >= support).join(entities, "entity").join(counts, "term")
     information = F.log2(F.lit(float(total)) / F.col("n_entity"))
     mutual = F.log2(F.col("n_pair") * F.lit(float(total)) / (F.col("n_entity") * F.col("n_term")))

@@ -173,6 +173,15 @@ def test_personal_data_and_revealing_terms(spark):
     assert got[91]["spans"] == got[92]["spans"] == got[12]["spans"] == ""
 
 
+def test_copies_do_not_hide_revealing_terms(spark):
+    # Invented names and addresses.
+    told = [f"{w} wrote from Zanzifoo to a.b@c.example about {w}" for w in ("rain", "snow", "wind", "hail")] * 25
+    plain = [f"plain words about weather {chr(97 + k % 26) * (k // 26 + 4)} rain snow wind hail wrote from" for k in range(60)]
+    docs = spark.createDataFrame(list(enumerate(told + plain)), "doc_id long, text string")
+    got = {r["doc_id"]: [s["value"].lower() for s in r["terms"]] for r in personal_data.find_personal_data(docs).collect()}
+    assert all("zanzifoo" in got[k] for k in range(100)) and not any(got[k] for k in range(100, 160))
+
+
 def test_secrets_by_owner(spark):
     # Invented credentials.
     live, example = "Zx9" + "aB3dE" * 5, "Qw7" + "kL2mN" * 5
