@@ -1,10 +1,10 @@
 """Personal data and the terms that give it away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
-Removing them is not enough when a rare word beside them names the same person,
-so corpus counts tell how much each neighbouring term reveals: the pointwise
-mutual information of term and entity, against the entity's own information.
-A term that carries nearly all of it is reported as a span too.
+Removing them is not enough when a rare word in the same text names the same
+person, so corpus counts tell how much each term reveals: the pointwise mutual
+information of term and entity, against the entity's own information.  A term
+that carries nearly all of it is reported as a span wherever it stands.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadlake.llm.spans import find, listed, no_spans, number_of
+from cadlake.llm.spans import find, listed, no_spans, number_of, span
 from cadlake.session import staged
 
 # A match starts where the one before ended or where no longer run of the same characters does.
@@ -21,8 +21,7 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 CARD = r"(?:\G|(?<![0-9]))[0-9]++(?:[\x20-][0-9]++)*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-TERM = r"\p{L}{4,}"
-NEARBY = 80  # characters on each side of an entity in which terms count as its neighbours
+NO_WORD = r"[^\p{L}]+"
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -53,46 +52,47 @@ def pattern_spans(text: Column) -> Column:
     return F.concat(email, ip, card, phone)
 
 
-def _terms_near(text: Column, entity: Column) -> Column:
-    """Whole words on both sides of an entity: ``entity, term, start, end``."""
-    low = F.greatest(entity["start"] - NEARBY, F.lit(0))
-    before = F.substring(text, low + 1, entity["start"] - low)
-    after = F.substring(text, entity["end"] + 1, F.lit(NEARBY))
-    left = F.filter(find(before, TERM, "term"), lambda s: (s["start"] > 0) | (low == 0))
-    right = F.filter(find(after, TERM, "term"), lambda s: s["end"] < NEARBY)
+def _words(text: Column) -> Column:
+    """Distinct words as written; those inside e-mail addresses belong to the address."""
+    bare = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, EMAIL, " ")).otherwise(text)
+    return F.array_remove(F.array_distinct(F.split(bare, NO_WORD)), "")
 
-    def placed(found: Column, offset: Column) -> Column:
-        return F.transform(
-            found,
-            lambda s: F.struct(
-                F.xxhash64(entity["kind"], entity["value"]).alias("entity"),
-                F.lower(s["value"]).alias("term"),
-                (s["start"] + offset).alias("start"),
-                (s["end"] + offset).alias("end"),
-            ),
-        )
 
-    return F.concat(placed(left, low), placed(right, entity["end"]))
+def _terms(words: Column) -> Column:
+    return F.array_distinct(F.transform(words, F.lower))
 
 
-def revealing_terms(near: DataFrame, docs: DataFrame, threshold: float, support: int) -> DataFrame:
-    """``entity, term`` pairs whose mutual information reaches ``threshold`` of the entity's information.
+def revealing_terms(texts: DataFrame, threshold: float, support: int) -> DataFrame:
+    """Terms whose mutual information with an entity reaches ``threshold`` of the entity's information.
 
-    ``near`` has one row per term beside an entity, with the ``row`` hash of its
-    text.  Everything is counted in distinct texts, so copies change nothing.
-    Pairs seen in fewer than ``support`` texts are chance.
+    ``texts`` has a ``row`` hash, distinct ``entities`` and distinct ``words``
+    of each text.  Everything is counted in distinct texts, so copies change
+    nothing.  Pairs seen in fewer than ``support`` texts are chance.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    terms = F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))
-    texts = docs.select(F.xxhash64(text).alias("row"), terms.alias("terms")).dropDuplicates(["row"])
-    counts = staged(texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_term")), "term-counts")
-    total = docs.select(F.xxhash64(text).alias("row")).distinct().count() or 1
-    pairs = near.select("entity", "term", "row").distinct().groupBy("entity", "term").agg(F.count("*").alias("n_pair"))
-    entities = near.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    known = pairs.filter(F.col("n_pair") >= support).join(entities, "entity").join(counts, "term")
-    information = F.log2(F.lit(float(total)) / F.col("n_entity"))
-    mutual = F.log2(F.col("n_pair") * F.lit(float(total)) / (F.col("n_entity") * F.col("n_term")))
-    return known.filter((information > 0) & (mutual >= threshold * information)).select("entity", "term")
+    held = staged(texts.select("row", "entities", F.when(F.size("entities") > 0, _terms(F.col("words"))).alias("terms")), "entities")
+    total = float(held.select("row").distinct().count() or 1)
+    every = texts.select("row", _terms(F.col("words")).alias("terms")).dropDuplicates(["row"]).select(F.explode("terms").alias("term"))
+    counts = staged(every.groupBy("term").agg(F.count("*").alias("n_term")).filter(F.col("n_term") >= support), "term-counts")
+    entities = held.select("row", F.explode("entities").alias("entity")).distinct()
+    repeated = entities.groupBy("entity").agg(F.count("*").alias("n_entity")).filter((F.col("n_entity") >= support) & (F.col("n_entity") < total))
+    named = staged(entities.join(repeated, "entity"), "repeated-entities")
+    terms = held.join(named.select("row").distinct(), "row", "left_semi").select("row", F.explode("terms").alias("term")).distinct().join(counts, "term")
+
+    def reveals(n_pair: Column) -> Column:
+        mutual = F.log2(n_pair * total / (F.col("n_entity") * F.col("n_term")))
+        return mutual >= threshold * F.log2(total / F.col("n_entity"))
+
+    # A pair has no more texts than its entity or its term: terms too common even then are not paired.
+    able = (named["row"] == terms["row"]) & reveals(F.least("n_entity", "n_term"))
+    pairs = named.join(terms, able).groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("n_pair"))
+    return pairs.filter((F.col("n_pair") >= support) & reveals(F.col("n_pair"))).select("term").distinct()
+
+
+def _places(text: Column, words: Column, base: Column) -> Column:
+    """Spans of all ``words`` in ``text`` outside of the ``base`` spans."""
+    whole = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))
+    outside = F.filter(find(text, whole, "term"), lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    return F.transform(outside, lambda s: span("term", s["start"], s["end"], F.lower(s["value"])))
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:
@@ -103,14 +103,13 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.9, support: int = 3
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("row"), text.alias("text"), pattern_spans(text).alias("base"))
-    near = F.flatten(F.transform("base", lambda entity: _terms_near(F.col("text"), entity)))
-    found = staged(rows.select("doc_id", "row", "base", F.when(F.size("base") > 0, near).alias("near")), "personal-data")
-    terms = found.select("doc_id", "row", F.inline("near"))
-    reveals = revealing_terms(terms, docs, threshold, support)
-    hits = terms.join(reveals, ["entity", "term"]).select("doc_id", "row", F.struct(F.lit("term").alias("kind"), "start", "end", F.col("term").alias("value")).alias("s"))
-    per_row = hits.groupBy(F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("row").alias("_row")).agg(F.sort_array(F.collect_set("s")).alias("terms"))
-    same = (F.coalesce("doc_id", F.lit(-1)) == F.col("_id")) & (F.col("row") == F.col("_row"))
-    return found.join(per_row, same, "left").select("doc_id", "base", F.coalesce("terms", no_spans()).alias("terms"))
+    entities = F.array_distinct(F.transform("base", lambda s: F.xxhash64(s["kind"], s["value"])))
+    words = docs.select(F.xxhash64(text).alias("row"), _words(text).alias("words"))
+    terms = staged(revealing_terms(rows.select("row", entities.alias("entities"), _words(F.col("text")).alias("words")), threshold, support), "revealing-terms")
+    hits = words.select("row", F.explode("words").alias("word")).join(terms, F.lower("word") == F.col("term"), "left_semi")
+    per_text = staged(hits.groupBy("row").agg(F.sort_array(F.collect_set("word")).alias("words")), "revealing-words")
+    placed = F.when(F.col("words").isNotNull(), _places(F.col("text"), F.col("words"), F.col("base"))).otherwise(no_spans())
+    return rows.join(per_text, "row", "left").select("doc_id", "base", placed.alias("terms"))
 
 
 def digest(found: DataFrame, kinds: list[str]) -> DataFrame:

@@ -20,9 +20,10 @@ def span(kind: str, start: Column, end: Column, value: Column) -> Column:
     return F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), value.alias("value"))
 
 
-def find(text: Column, pattern: str, kind: str) -> Column:
+def find(text: Column, pattern: str | Column, kind: str) -> Column:
     """All matches from left to right; each starts after the one before and the text between them."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern)
+    matches = F.regexp_extract_all(text, pattern, F.lit(0))
     between = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
     steps = F.zip_with(between, matches, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
     begin = F.struct(F.lit(0).alias("at"), no_spans().alias("found"))

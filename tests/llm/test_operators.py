@@ -182,6 +182,16 @@ def test_copies_do_not_hide_revealing_terms(spark):
     assert all("zanzifoo" in got[k] for k in range(100)) and not any(got[k] for k in range(100, 160))
 
 
+def test_revealing_terms_anywhere(spark):
+    # Invented names and addresses.
+    far = [f"Lee {w} {'and so on ' * 30} write to a.b@c.example, says Lee" for w in ("rain", "snow", "wind", "hail")]
+    plain = [f"and so on {w} write to says {k}" for k in range(60) for w in ("rain", "snow", "wind", "hail")]
+    docs = spark.createDataFrame(list(enumerate([*far, "rain or LEE, not Leeward", *plain])), "doc_id long, text string")
+    got = {r["doc_id"]: [(s["start"], s["end"]) for s in r["terms"]] for r in personal_data.find_personal_data(docs).collect()}
+    assert all(got[k] == [(0, 3), (len(far[k]) - 3, len(far[k]))] for k in range(4))
+    assert got[4] == [(8, 11)] and not any(got[k] for k in range(5, 245))
+
+
 def test_secrets_by_owner(spark):
     # Invented credentials.
     live, example = "Zx9" + "aB3dE" * 5, "Qw7" + "kL2mN" * 5
