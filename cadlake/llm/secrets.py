@@ -1,9 +1,9 @@
-"""Credentials in texts, told apart by who owns copies of them.
+"""Credentials in texts, told apart by where copies of them stand.
 
 Patterns find assigned passwords and tokens, access keys and hex strings; long
 mixed tokens are candidates besides.  A hash of each candidate is counted over
-the whole corpus: one that many owners hold is a copied example, one that only
-a single owner holds looks live.  Live mixed tokens are reported as spans too.
+the whole corpus: one that several owners or many repositories hold is a copied
+example, any other looks live.  Live mixed tokens are reported as spans too.
 """
 
 from __future__ import annotations
@@ -40,13 +40,14 @@ def _mixed_tokens(text: Column) -> Column:
     return F.when(text.rlike(TOKEN), F.filter(find(text, TOKEN, "token"), mixed)).otherwise(no_spans())
 
 
-def find_secrets(docs: DataFrame, owner: str, examples_from: int = 3) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str, examples_from: int = 3, repositories_from: int = 10) -> DataFrame:
     """``doc_id``, ``base`` spans, ``live`` token spans, ``n_live`` and ``n_example`` of every row.
 
     ``owner`` names the column that tells who a document belongs to (null is an
     owner of its own); each document is a repository.  A candidate held by
-    ``examples_from`` or more owners is an example.  Null and empty texts have
-    no spans.
+    ``examples_from`` or more owners, or in ``repositories_from`` or more
+    repositories of whichever owners, is an example: a live key may be used in a
+    few places of one owner, hardly in many.  Null and empty texts have no spans.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(
@@ -56,8 +57,10 @@ def find_secrets(docs: DataFrame, owner: str, examples_from: int = 3) -> DataFra
     found = staged(rows, "secrets")
     secret = F.when(F.col("s.kind") == "assign", _assigned(F.col("s.value"))).otherwise(F.col("s.value"))
     candidates = found.select("doc_id", "row", "owner", F.explode(F.concat("base", "tokens")).alias("s")).withColumn("secret", F.xxhash64(secret))
-    owners = candidates.select("secret", "owner").distinct().groupBy("secret").agg(F.count("*").alias("owners"))
-    judged = candidates.join(owners, "secret").withColumn("is_live", F.col("owners") < examples_from)
+    repositories = candidates.select("secret", "owner", "doc_id").distinct().groupBy("secret", "owner").agg(F.count("*").alias("repositories"))
+    holders = repositories.groupBy("secret").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+    is_live = (F.col("owners") < examples_from) & (F.col("repositories") < repositories_from)
+    judged = candidates.join(holders, "secret").withColumn("is_live", is_live)
     per_row = judged.groupBy(F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("row").alias("_row")).agg(
         F.sort_array(F.collect_set(F.when(F.col("is_live") & (F.col("s.kind") == "token"), F.col("s")))).alias("live"),
         F.size(F.collect_set(F.when(F.col("is_live"), F.col("secret")))).cast("long").alias("n_live"),

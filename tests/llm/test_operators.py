@@ -201,6 +201,15 @@ def test_secrets_by_owner(spark):
     assert (got[0]["spans"], got[0]["n_example"], got[9]["spans"]) == ("", 1, "")
 
 
+def test_examples_within_one_owner(spark):
+    # Invented credentials.
+    live, example = "Zx9" + "aB3dE" * 5, "Qw7" + "kL2mN" * 5
+    rows = [(k, f"see {example} here, part {k}", "o1") for k in range(40)] + [(50 + k, f"{live} {live}", "o1") for k in range(2)]
+    got = {r["doc_id"]: r for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, who string"), owner="who").collect()}
+    assert all((got[k]["n_live"], got[k]["n_example"], got[k]["live"]) == (0, 1, []) for k in range(40))
+    assert all((got[k]["n_live"], got[k]["n_example"], len(got[k]["live"])) == (1, 0, 2) for k in (50, 51))
+
+
 def test_severity_on_held_out_texts(spark):
     rng = random.Random(4)
     rows, labels = [], []
