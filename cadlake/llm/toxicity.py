@@ -27,6 +27,7 @@ from cadlake.session import staged
 EDGES = ".,;:!?\"'()[]{}<>*#%&$-–—…«»¡¿|/\\"
 PIECES = (4, 5)
 CACHED_WORDS = 200_000
+CACHED_LENGTH = 200  # longer words, such as paragraphs without spaces, are not remembered
 TOXIC_FROM = 0.3  # chance of being at all severe from which a text counts as toxic
 
 
@@ -48,7 +49,7 @@ def word_features(word: str) -> set[str]:
     word = word.lower().strip(EDGES)
     if not word:
         return set()
-    marked = f"^{word[:200]}$"
+    marked = f"^{word}$"
     found = {marked[k : k + n] for n in PIECES for k in range(len(marked) - n + 1)}
     found.add("=" + word)
     return found
@@ -70,7 +71,9 @@ class TextFeatures:
         for word in set((text or "").split()):
             own = words.get(word)
             if own is None:
-                own = words[word] = tuple(self.known[f] for f in word_features(word) & self.names)
+                own = tuple(self.known[f] for f in word_features(word) & self.names)
+                if len(word) <= CACHED_LENGTH:
+                    words[word] = own
             if own:
                 found.update(own)
         return sorted(found)
@@ -92,9 +95,12 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
             found: set[str] = set()
             for word in set((text.as_py() or "").split()):
-                if word not in words:
-                    words[word] = word_features(word)
-                found |= words[word]
+                own = words.get(word)
+                if own is None:
+                    own = word_features(word)
+                    if len(word) <= CACHED_LENGTH:
+                        words[word] = own
+                found |= own
             counts[toxic].update(found)
             if len(words) > CACHED_WORDS // 4:
                 words.clear()

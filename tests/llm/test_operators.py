@@ -210,6 +210,13 @@ def test_examples_within_one_owner(spark):
     assert all((got[k]["n_live"], got[k]["n_example"], len(got[k]["live"])) == (1, 0, 2) for k in (50, 51))
 
 
+def test_long_words_count_to_their_end():
+    # "grumbold" stands in for an insult.
+    features = toxicity.TextFeatures({"grumb": 0, "bold$": 1})
+    assert features("/".join(["harmless"] * 100) + "_grumbold") == [0, 1]
+    assert not features.words
+
+
 def test_severity_on_held_out_texts(spark):
     rng = random.Random(4)
     rows, labels = [], []
