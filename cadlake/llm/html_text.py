@@ -1,15 +1,17 @@
 """Main text of web pages by consensus over each host's pages.
 
 Pages of one host share a template.  Every page scores its own containers by
-the text they hold; the scores are votes on the container's path, written as
-tags and classes without numbers.  The path with most votes in a host is then
-read from all of its pages, so a page with little text or much clutter follows
-the others.  A page without that path keeps its own best container.
+the text they hold and climbs from the best to the one that holds the whole
+article.  That is its vote on the container's path, written as tags and classes
+without numbers.  The path with most votes in a host is then read from all of
+its pages, so a page with little text follows the others.  A page without that
+path, or whose own article reaches beyond it, keeps its own container.
 """
 
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -29,6 +31,8 @@ TOKEN = re.compile(
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "aside", "nav", "header", "footer", "form", "ul", "ol", "dl", "table", "blockquote", "figure", "dialog", "menu"}
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "tr", "th", "caption", "figcaption", "hr", "address", "head"}
+PROSE = (BLOCKS - CONTAINERS - {"hr", "head"}) | {"td", "blockquote"}
+LONG_TEXT = 80  # characters from which text in any other container counts as prose
 CLUTTER_TAGS = {"nav", "aside", "footer", "form", "button", "select", "dialog", "menu", "head"}
 CLUTTER_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu modal nav "
@@ -39,10 +43,11 @@ CLUTTER_NAMES = set(
 
 @dataclass
 class Block:
-    """A run of text between block tags: the open containers around it and its text."""
+    """A run of text between block tags: the open containers around it, its text, and whether that is prose, not links or labels."""
 
     path: tuple[str, ...]
     text: str
+    prose: bool
 
 
 def _names(attributes: str) -> set[str]:
@@ -54,23 +59,29 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     stack: list[tuple[str, str, bool]] = []  # tag, generalised name, is clutter
     parts: list[str] = []
+    linked, in_link, inner = 0, False, ""  # characters in links, and the block tag opened last
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text and not (stack and stack[-1][2]):
-            found.append(Block(tuple(name for _, name, _ in stack), text))
+            prose = 2 * linked < len(text) and (inner in PROSE or len(text) >= LONG_TEXT)
+            found.append(Block(tuple(name for _, name, _ in stack), text, prose))
 
     at = 0
     for token in TOKEN.finditer(page):
         parts.append(page[at : token.start()])
+        linked += in_link * (token.start() - at)
         at = token.end()
         tag = (token["tag"] or "").lower()
+        if tag == "a":
+            in_link = not token["end"]
         if tag == "br":
             parts.append(" ")
         if tag not in BLOCKS and tag not in CLUTTER_TAGS:
             continue
         close()
+        linked, inner = 0, "" if token["end"] else tag
         if token["end"]:
             if any(t == tag for t, _, _ in stack):
                 while stack.pop()[0] != tag:
@@ -95,25 +106,37 @@ def container_scores(found: list[Block]) -> dict[str, float]:
     return scores
 
 
+def article_path(found: list[Block]) -> tuple[str, ...]:
+    """The smallest container that holds the whole article around the page's best container.
+
+    That is its ``main`` element, or its ``article`` if ``main`` holds others
+    too.  Without either it is where all prose of the page meets.
+    """
+    scores = container_scores(found)
+    best = tuple(max(sorted(scores), key=scores.__getitem__).split(">")) if scores else ()
+    tags = [name.partition(".")[0] for name in best]
+    main, article = (best[: tags.index(tag) + 1] if tag in tags else () for tag in ("main", "article"))
+    if main and article:
+        others = (b for b in found if b.path[: len(main)] == main and b.path[: len(article)] != article)
+        return article if any(name.partition(".")[0] == "article" for b in others for name in b.path) else main
+    return main or article or tuple(os.path.commonprefix([best, *(b.path for b in found if b.prose)]))
+
+
 def text_in(found: list[Block], path: str | None) -> str:
-    """Blocks within the container ``path``; without it, within the page's own best one."""
-    names = tuple(path.split(">")) if path else ()
-    chosen = [b.text for b in found if names and b.path[: len(names)] == names]
-    if not chosen and found:
-        scores = container_scores(found)
-        names = tuple(max(sorted(scores), key=scores.__getitem__).split(">")) if scores else ()
-        chosen = [b.text for b in found if b.path[: len(names)] == names]
-    return "\n".join(chosen)
+    """Blocks within the container ``path``, or within the page's own if it has no such or a wider one."""
+    own = article_path(found)
+    names = tuple(path.split(">")) if path else own
+    if names[: len(own)] == own or not any(b.path[: len(names)] == names for b in found):
+        names = own
+    return "\n".join(b.text for b in found if b.path[: len(names)] == names)
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         votes: dict[tuple[str, str], float] = defaultdict(float)
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
-            scores = container_scores(blocks(page.as_py()))
-            total = sum(scores.values())
-            for path, score in scores.items():
-                votes[host, path] += score / total
+            if path := article_path(blocks(page.as_py())):
+                votes[host, ">".join(path)] += 1
         hosts, paths = zip(*votes) if votes else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(votes.values(), pa.float64())], names=["host", "path", "votes"])
 

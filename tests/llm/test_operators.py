@@ -162,6 +162,17 @@ def test_pages_follow_their_host(spark):
     assert (got[9], got[10], got[11]) == ("", "", "bare")
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div class=post"])
+def test_articles_with_inner_containers_stay_whole(tag):
+    long = "A sentence about rivers and stones. " * 9
+    inner = f"<section id=intro><p>{long}</section><section id=methods><p>{long * 2}<ul><li>item</ul></section><table><tr><td>cell</table><blockquote>quote</blockquote>"
+    page = f"<html><body><div class=logo><a href=/>Site</a></div><{tag}><h1>Heading</h1><div class=body>{inner}</div><p>End</{tag.split()[0]}><footer>f</footer>"
+    want = ["Heading", long.strip(), (long * 2).strip(), "item", "cell", "quote", "End"]
+    found = html_text.blocks(page)
+    assert html_text.text_in(found, None).split("\n") == want
+    assert html_text.text_in(found, ">".join([*html_text.article_path(found), "div.body"])).split("\n") == want
+
+
 def test_personal_data_and_revealing_terms(spark):
     # Invented addresses and numbers.
     place = [f"{w} wrote from Zanzifoo to a.b@c.example about {w}" for w in ("rain", "snow", "wind", "hail")]
