@@ -39,6 +39,24 @@ CLUTTER_NAMES = set(
     "navbar navigation newsletter notice notices popup promo promoted related reply replies share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+# Words that say nothing of what a container is for: "comment-list" is clutter as much as "comment".
+NEUTRAL_NAMES = set("area articles block body bottom box container inner items left list outer posts right section top wrap wrapper".split())
+
+
+@dataclass(eq=False)
+class Container:
+    """An open container, and what tells whether its clutter name is right.
+
+    ``clutter`` holds for clutter tags and all inside them.  ``named`` is 0 for
+    no clutter word in the names, 1 for one among others and 2 for nothing else.
+    """
+
+    tag: str
+    name: str
+    clutter: bool
+    named: int
+    held: int = 0
+    holds_article: bool = False
 
 
 @dataclass
@@ -54,19 +72,43 @@ def _names(attributes: str) -> set[str]:
     return {n for _, a, b, c in ATTRIBUTE.findall(attributes) for n in re.split(r"[^a-z]+", (a or b or c).lower()) if n}
 
 
+def _named(tag: str, names: set[str]) -> int:
+    if tag in ("html", "body") or not names & CLUTTER_NAMES:
+        return 0
+    return 1 if tag == "main" or names - CLUTTER_NAMES - NEUTRAL_NAMES else 2
+
+
+def _without_named_clutter(found: list[tuple[list[Container], Block]], free_article: bool) -> list[Block]:
+    """Blocks outside of containers with clutter names, unless such a container holds the article itself.
+
+    ``free_article`` tells that an article stands outside of them all.
+    """
+    kept = [(above, block) for above, block in found if all(c.named < 2 for c in above)] or found
+    total = sum(len(block.text) for _, block in kept)
+    for above, block in kept:
+        for container in above:
+            container.held += len(block.text)
+
+    def is_clutter(c: Container) -> bool:
+        return c.named > 0 and not (c.tag in ("article", "main") or (c.holds_article and not free_article) or 2 * c.held > total)
+
+    return [block for above, block in kept if not any(map(is_clutter, above))]
+
+
 def blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, without clutter; tolerates tags left open."""
-    found: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, generalised name, is clutter
+    found: list[tuple[list[Container], Block]] = []
+    stack: list[Container] = []
     parts: list[str] = []
     linked, in_link, inner = 0, False, ""  # characters in links, and the block tag opened last
+    free_article = False
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        if text and not (stack and stack[-1][2]):
+        if text and not (stack and stack[-1].clutter):
             prose = 2 * linked < len(text) and (inner in PROSE or len(text) >= LONG_TEXT)
-            found.append(Block(tuple(name for _, name, _ in stack), text, prose))
+            found.append((stack.copy(), Block(tuple(c.name for c in stack), text, prose)))
 
     at = 0
     for token in TOKEN.finditer(page):
@@ -83,18 +125,23 @@ def blocks(page: str) -> list[Block]:
         close()
         linked, inner = 0, "" if token["end"] else tag
         if token["end"]:
-            if any(t == tag for t, _, _ in stack):
-                while stack.pop()[0] != tag:
+            if any(c.tag == tag for c in stack):
+                while stack.pop().tag != tag:
                     pass
         elif tag in CONTAINERS or tag in CLUTTER_TAGS:
             names = _names(token["attributes"] or "")
-            inside = bool(stack) and stack[-1][2]
-            in_article = any(t in ("article", "main") for t, _, _ in stack)
-            clutter = inside or tag in CLUTTER_TAGS or (tag == "header" and not in_article) or (tag not in ("html", "body") and bool(names & CLUTTER_NAMES))
-            stack.append((tag, ".".join([tag, *sorted(names)]), clutter))
+            inside = bool(stack) and stack[-1].clutter
+            in_article = any(c.tag in ("article", "main") for c in stack)
+            clutter = inside or tag in CLUTTER_TAGS or (tag == "header" and not in_article)
+            named = _named(tag, names)
+            if tag in ("article", "main") and not clutter and named < 2 and all(c.named < 2 for c in stack):
+                free_article |= not any(c.named for c in stack)
+                for c in stack:
+                    c.holds_article = True
+            stack.append(Container(tag, ".".join([tag, *sorted(names)]), clutter, named))
     parts.append(page[at:])
     close()
-    return found
+    return _without_named_clutter(found, free_article)
 
 
 def container_scores(found: list[Block]) -> dict[str, float]:

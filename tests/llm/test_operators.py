@@ -173,6 +173,15 @@ def test_articles_with_inner_containers_stay_whole(tag):
     assert html_text.text_in(found, ">".join([*html_text.article_path(found), "div.body"])).split("\n") == want
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "main class='no-sidebar'", "article class='post comments-open'"])
+def test_wrappers_named_after_clutter_keep_their_text(wrapper):
+    text = "A sentence about rivers and stones. " * 9
+    beside = f"<div class='share-buttons'>Share</div><div class=comment-list><article class=comment><p>{text * 3}</article></div>"
+    for inner in (f"<h1>Heading</h1><p>{text}", f"<article><h1>Heading</h1><p>{text}</article>"):
+        page = f"<html><body><{wrapper}>{inner}{beside}</{wrapper.split()[0]}>{beside}"
+        assert html_text.text_in(html_text.blocks(page), None) == f"Heading\n{text.strip()}"
+
+
 def test_personal_data_and_revealing_terms(spark):
     # Invented addresses and numbers.
     place = [f"{w} wrote from Zanzifoo to a.b@c.example about {w}" for w in ("rain", "snow", "wind", "hail")]
