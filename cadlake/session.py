@@ -60,13 +60,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once below the shared folder and return the written table.
+def staged(df: DataFrame, label: str, **options: object) -> DataFrame:
+    """Write ``df`` once below the shared folder and return the written table; ``options`` go to the writer.
 
     Cuts the lineage: what follows reads files that survive a lost executor,
     and a costly step runs once however often its result is used.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
