@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadlake.llm import exact_dedup, html_text, mixing, packing, personal_data, secrets, simhash, sketches, substring_dedup, toxicity
+from cadlake.llm import exact_dedup, html_text, mixing, packing, personal_data, quality, secrets, simhash, sketches, substring_dedup, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +80,12 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents hold credentials, copied examples told from live-looking ones."""
     return secrets.digest(secrets.find_secrets(_table(spark, folder, "documents"), owner="source"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be good; a fifth of the labels is held out to judge the model by."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = quality.fit_quality(docs, _table(spark, folder, "labels").filter(~held_out))
+    scored = quality.quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
