@@ -13,8 +13,6 @@ a score by one number, so tasks carry a number per row instead of a vector.
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,11 +23,10 @@ from pyspark.sql import functions as F
 
 from cadlake.session import staged
 
-ROWS = 1 << 16  # of the hashed table
-PIECE = 3
-KNOWN_WORDS = 200_000
-KNOWN_LENGTH = 200  # longer words are not remembered
+ROW_BITS = 16  # of the hashed table
 BATCH_WORDS = 200_000  # words scored together; a longer text is scored alone
+ODD = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio, which spreads numbers well
+A_GAP = np.uint64(1 << 63)
 
 
 @dataclass(frozen=True)
@@ -44,42 +41,41 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(total / np.maximum(number, 1) + self.bias, -50, 50)))
 
 
-def hashed(feature: str) -> int:
-    return zlib.crc32(feature.encode()) % ROWS
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = x * ODD
+    return (x ^ (x >> np.uint64(31))) * ODD
 
 
-def word_rows(word: str) -> list[int]:
-    """Rows of the word itself and of its pieces, edges included."""
-    marked = f"<{word}>"
-    return [hashed(marked), *(hashed(marked[k : k + PIECE]) for k in range(len(marked) - PIECE + 1))]
+def features(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+    """``(text, row)`` of every feature of texts given as lists of words, repeats included.
 
-
-def gap_row(before: str, after: str) -> int:
-    """Row of a gap between two words that begin and end with these letters."""
-    return hashed(f"{before} {after}")
-
-
-SAME_WORD = hashed("=")
-
-
-def feature_counts(text: str, known: dict[str, list[int]]) -> Counter[int]:
-    """How often a text has each row of the table; ``known`` remembers words."""
-    words, found = text.split(), Counter()
-    for word, times in Counter(words).items():
-        rows = known.get(word) or word_rows(word)
-        if len(word) <= KNOWN_LENGTH and len(known) < KNOWN_WORDS:
-            known[word] = rows
-        for row in rows:
-            found[row] += times
-    for (before, after), times in Counter(zip(words, words[1:])).items():
-        found[SAME_WORD if before == after else gap_row(before[-1], after[0])] += times
-    return found
+    A word is written as ``<word>``.  Each three letters of that are a feature,
+    and so are all of them together and the gap to the next word.
+    """
+    words = [w for own in texts for w in own]
+    if not words:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    letters = np.frombuffer(("<" + "><".join(words) + ">").encode("utf-32-le"), np.uint32).astype(np.uint64)
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    starts = np.cumsum(sizes) - sizes  # of each word among the pieces, of which it has one per letter
+    word = np.repeat(np.arange(len(words)), sizes)
+    piece = np.arange(len(word))
+    at = piece + 2 * word
+    pieces = _mixed(letters[at] | letters[at + 1] << np.uint64(21) | letters[at + 2] << np.uint64(42))
+    whole = _mixed(np.add.reduceat(_mixed(pieces + (piece - starts[word]).astype(np.uint64)), starts))
+    text = np.repeat(np.arange(len(texts)), [len(own) for own in texts])
+    before = np.flatnonzero(text[1:] == text[:-1])
+    ends = starts + 2 * np.arange(len(words)) + sizes
+    gap = letters[ends[before]] << np.uint64(21) | letters[ends[before] + 3]
+    gaps = _mixed(A_GAP | np.where(whole[before] == whole[before + 1], np.uint64(0), gap))
+    rows = np.concatenate((pieces, whole, gaps)) >> np.uint64(64 - ROW_BITS)
+    return np.concatenate((text[word], text, text[before])), rows.astype(np.int64)
 
 
 def train(rows: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray, size: int = 8, epochs: int = 5, rate: float = 2.0, seed: int = 1) -> QualityModel:
     """Fit vectors and softmax to documents given as distinct table rows and their shares of all features."""
     rng = np.random.default_rng(seed)
-    table = rng.uniform(-1 / size, 1 / size, (ROWS, size))
+    table = rng.uniform(-1 / size, 1 / size, (1 << ROW_BITS, size))
     output, bias = rng.uniform(-1 / size, 1 / size, (size, 2)), np.zeros(2)
     steps, done = epochs * len(rows), 0
     for _ in range(epochs):
@@ -110,61 +106,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Quali
     rows = staged(texts.join(F.broadcast(chosen), "doc_id").repartition(F.col("doc_id")), "labelled")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, list[int]] = {}
         for batch in batches:
-            found = [feature_counts(text.as_py(), known) for text in batch.column("text")]
-            columns = pa.array([list(c) for c in found], pa.list_(pa.int32())), pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))
+            found = [np.unique(features([text.as_py().split()])[1], return_counts=True) for text in batch.column("text")]
+            columns = (pa.array([f[part] for f in found], pa.list_(pa.int32())) for part in (0, 1))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), *columns], names=["doc_id", "quality", "rows", "times"])
 
     held = rows.mapInArrow(count, "doc_id long, quality int, rows array<int>, times array<int>").toArrow().sort_by("doc_id")
     labelled = held.column("quality").to_numpy()
     if len(np.unique(labelled)) < 2:
-        return QualityModel(np.zeros(ROWS), 0.0)
+        return QualityModel(np.zeros(1 << ROW_BITS), 0.0)
     times = [t.values.to_numpy() for t in held.column("times")]
     return train([r.values.to_numpy() for r in held.column("rows")], [t / max(t.sum(), 1) for t in times], labelled)
 
 
-class Scorer:
-    """Scores lists of words; remembers what a word or a gap adds."""
-
-    def __init__(self, model: QualityModel):
-        self.model = model
-        self.words: dict[str, tuple[float, int]] = {}
-        self.gaps: dict[int, float] = {}
-
-    def _word(self, word: str) -> tuple[float, int]:
-        own = self.words.get(word)
-        if own is None:
-            rows = word_rows(word)
-            own = float(self.model.weights[rows].sum()), len(rows)
-            if len(word) <= KNOWN_LENGTH:
-                self.words[word] = own
-        return own
-
-    def _gap(self, code: int) -> float:
-        if code not in self.gaps:
-            self.gaps[code] = float(self.model.weights[gap_row(chr(code >> 21), chr(code & 0x1FFFFF))])
-        return self.gaps[code]
-
-    def __call__(self, texts: list[list[str]]) -> np.ndarray:
-        """Chance of the good class of each text."""
-        if len(self.words) > KNOWN_WORDS:
-            self.words.clear()
-        text = np.repeat(np.arange(len(texts)), [len(words) for words in texts])
-        coded = pa.array([w for words in texts for w in words], pa.string()).dictionary_encode()
-        which, distinct = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-        added, number = np.array([self._word(w) for w in distinct], np.float64).reshape(-1, 2).T
-        total = np.bincount(text, added[which], len(texts))
-        count = np.bincount(text, number[which], len(texts))
-        first, last = (np.array([ord(w[end]) for w in distinct], np.int64) for end in (0, -1))
-        inside = np.flatnonzero(text[1:] == text[:-1])
-        before, after = which[inside], which[inside + 1]
-        kinds, kind = np.unique(last[before] << 21 | first[after], return_inverse=True)
-        gap = np.array([self._gap(code) for code in kinds.tolist()], np.float64)[kind]
-        total += np.bincount(text[inside], np.where(before == after, self.model.weights[SAME_WORD], gap), len(texts))
-        return self.model.chance(total, count + np.bincount(text[inside], minlength=len(texts)))
-
-
 def quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score``, the chance that a text is good, per row of ``docs``.
 
@@ -173,7 +127,10 @@ def quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scored = Scorer(model)
+        def scored(texts: list[list[str]]) -> np.ndarray:
+            text, row = features(texts)
+            return model.chance(np.bincount(text, model.weights[row], len(texts)), np.bincount(text, minlength=len(texts)))
+
         for batch in batches:
             scores, waiting, held = [], [], 0
             for text in batch.column(1):

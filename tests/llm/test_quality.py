@@ -3,7 +3,6 @@
 import os
 import random
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,14 +41,22 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert sum((got[i] >= 0.5) == bool(label) for i, _, label in rows) >= 196
 
 
-def test_scores_equal_the_plain_average(model):
-    texts = [t for _, t, _ in _labelled(20, 3)] + ["", "one", "a b b c", "x" * 5000]
-    want = []
-    for text in texts:
-        counts = quality.feature_counts(text, {})
-        total = sum(model.weights[row] * times for row, times in counts.items())
-        want.append(1 / (1 + np.exp(-(total / max(sum(counts.values()), 1) + model.bias))))
-    assert np.allclose(quality.Scorer(model)([t.split() for t in texts]), want)
+def test_texts_share_a_batch_without_touching():
+    texts = [t.split() for _, t, _ in _labelled(20, 3)] + [[], ["one"], "a b b c".split(), ["x" * 5000], []]
+    text, row = quality.features(texts)
+    for k, own in enumerate(texts):
+        assert sorted(row[text == k]) == sorted(quality.features([own])[1])
+        assert (text == k).sum() == sum(map(len, own)) + len(own) + max(len(own) - 1, 0)
+
+
+def test_features_name_pieces_words_and_gaps():
+    def rows(text):
+        return set(quality.features([text.split()])[1].tolist())
+
+    assert rows("green tea") & rows("greens")  # shared pieces
+    assert len(rows("aaaa aaaa") - rows("aaaa")) == 1  # said again
+    assert rows("aaaa aaaa") - rows("aaaa") == rows("bbb bbb") - rows("bbb")
+    assert rows("ab cd") - rows("ab") - rows("cd") == rows("xb cy") - rows("xb") - rows("cy")
 
 
 def test_odd_rows_and_missing_labels(spark, model):
