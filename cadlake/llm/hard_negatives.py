@@ -25,6 +25,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadlake.operators.keyed import number_in_order
 from cadlake.session import staged
 from cadlake.sources.files import file_system
 
@@ -160,9 +161,9 @@ def _search(anchors: DataFrame, vectors: DataFrame, size: int, same_label: bool,
 
 def _grouped(anchors: DataFrame) -> DataFrame:
     """Write anchors in curve order, numbered in groups that one task searches together."""
-    ordered = anchors.repartitionByRange("place", "vec_id").sortWithinPartitions("place", "vec_id")
-    part = F.shiftright(F.monotonically_increasing_id(), GROUP_ROWS.bit_length() - 1)
-    return staged(ordered.withColumn("part", part), "anchors", **{"parquet.block.row.count.limit": GROUP_ROWS})
+    numbered = number_in_order(anchors, [F.asc("place"), F.asc("vec_id")], -1, "part")
+    grouped = numbered.withColumn("part", F.floor(F.col("part") / GROUP_ROWS))
+    return staged(grouped.repartitionByRange("part").sortWithinPartitions("part"), "anchors", **{"parquet.block.row.count.limit": GROUP_ROWS})
 
 
 def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 5, window: tuple[int, int] = (80, 100)) -> DataFrame:
