@@ -3,14 +3,20 @@
 Landing decodes each archive in its own task, tags every record with its
 archive and keeps the records of an archive only when the whole archive was
 read (its status row says 'ok').  Resumable landing works in chunks of
-archives: a chunk's records are written first and its status rows last, so
-the status log is the commit record.  A restarted load skips every archive
-the log already holds and ignores records of chunks that never committed;
-each archive therefore lands exactly once.
+archives.  A chunk's records are written first, to a folder of their own; then
+one file appears whole in the commit log and names the chunk's archives with
+their size, time and status.  What a stopped run leaves behind has no such
+file and is ignored, so each archive lands exactly once.
+
+A later run reads only what the log does not show as read: new archives,
+those whose size or time changed, and those that could not be read.  Storage
+errors are tried again within the run.  The last commit of an archive counts.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -20,7 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadlake.sources import archives
-from cadlake.sources.files import file_system
+from cadlake.sources.files import file_system, write_whole
+
+LOG_SCHEMA = f"{archives.STATUS_SCHEMA}, tamanho bigint, modificado_em string, lote string, gravado_em string"
+STORAGE_ATTEMPTS = 3
 
 FILE_SCHEMA = T.StructType(
     [
@@ -59,6 +68,41 @@ class Landed:
     records: DataFrame
     status: DataFrame
 
+    def unread(self) -> list[str]:
+        """``path: reason`` of every archive that could not be read."""
+        rows = self.status.filter(F.col("status") != archives.OK).orderBy("caminho").collect()
+        return [f"{row['caminho']}: {row['erro']}" for row in rows]
+
+
+def _versions(files: DataFrame) -> DataFrame:
+    """Each archive's path, size and time, as far as ``files`` has them."""
+    size = F.col("tamanho") if "tamanho" in files.columns else F.lit(None)
+    time = F.col("modificado_em") if "modificado_em" in files.columns else F.lit(None)
+    return files.select("caminho", size.cast("long").alias("tamanho"), time.cast("string").alias("modificado_em"))
+
+
+def commit_log(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The last committed status of every archive that was ever landed in ``work_dir``."""
+    log_dir = f"{work_dir}/commits"
+    if not path_exists(log_dir):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    log = spark.read.schema(LOG_SCHEMA).json(log_dir)
+    last = log.groupBy("caminho").agg(F.max_by(F.struct(*log.columns), F.struct("gravado_em", "lote")).alias("row"))
+    return last.select("row.*")
+
+
+def _land_chunk(chunk: DataFrame, work_dir: str, mode: str, max_rows: int | None, kept: F.Column) -> list[str]:
+    """Decode and commit some archives; returns those whose storage failed."""
+    chunk_id = uuid.uuid4().hex
+    path = f"{work_dir}/chunks/lote={chunk_id}"
+    tagged = archives.scan_with_status(archives.one_task_per_file(chunk), mode, None, max_rows)
+    tagged.withColumn("campos", F.when(F.col("campos").isNotNull(), kept)).write.parquet(path)
+    status = archives.statuses(chunk.sparkSession.read.schema(archives.TAGGED_SCHEMA).parquet(path))
+    now = dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds")
+    rows = [row.asDict() | {"lote": chunk_id, "gravado_em": now} for row in status.join(_versions(chunk), "caminho").collect()]
+    write_whole(f"{work_dir}/commits/{chunk_id}.json", "\n".join(map(json.dumps, rows)).encode())
+    return [row["caminho"] for row in rows if row["status"] == archives.UNREACHABLE]
+
 
 def land_resumable(
     spark: SparkSession,
@@ -73,41 +117,26 @@ def land_resumable(
     """Decode all ``files`` once into ``work_dir``; return promoted records and statuses.
 
     Archives land in committed chunks (by default four per core of the cluster),
-    so a restarted run resumes where it stopped.  ``work_dir`` must be the same across attempts.  Archives are told apart by
-    path; one already in the status log is never landed again.  Only ``columns``
-    are kept of the ``fields`` (all by default).
+    so a restarted run with the same ``work_dir`` resumes where it stopped.
+    ``files`` has ``caminho`` and, to notice replaced archives, ``tamanho`` and
+    ``modificado_em``.  Only ``columns`` are kept of the ``fields`` (all by default).
     """
-    status_dir = f"{work_dir}/status"
     columns = columns or fields
     kept = F.array(*[F.get("campos", F.lit(fields.index(name))) for name in columns])
     chunk_size = chunk_size or 4 * spark.sparkContext.defaultParallelism
-    status_schema = f"{archives.STATUS_SCHEMA}, lote string"
-    done = (
-        spark.read.schema(status_schema).parquet(status_dir).select("caminho")
-        if path_exists(status_dir)
-        else spark.createDataFrame([], "caminho string")
-    )
-    todo = files.join(done, "caminho", "left_anti")
-    todo_paths = sorted(r["caminho"] for r in todo.select("caminho").collect())
-    for start in range(0, len(todo_paths), chunk_size):
-        chunk_id = uuid.uuid4().hex
-        chunk = files.filter(F.col("caminho").isin(todo_paths[start : start + chunk_size]))
-        tagged = archives.scan_with_status(archives.one_task_per_file(chunk), mode, None, max_rows)
-        chunk_dir = f"{work_dir}/chunks/{chunk_id}"
-        tagged.withColumn("campos", F.when(F.col("campos").isNotNull(), kept)).write.parquet(chunk_dir)
-        staged = spark.read.parquet(chunk_dir)
-        archives.statuses(staged).withColumn("lote", F.lit(chunk_id)).write.mode("append").parquet(
-            status_dir
-        )
-    if not path_exists(status_dir):
-        empty = spark.createDataFrame([], archives.TAGGED_SCHEMA)
-        return Landed(
-            archives.project_layout(archives.promote(empty, archives.statuses(empty)), columns),
-            archives.statuses(empty),
-        )
-    log = spark.read.schema(status_schema).parquet(status_dir)
-    chunk_ids = sorted(r["lote"] for r in log.select("lote").distinct().collect())
-    staged = spark.read.parquet(*[f"{work_dir}/chunks/{c}" for c in chunk_ids])
-    status = log.select("caminho", "status", "registros", "erro")
-    records = archives.project_layout(archives.promote(staged, status), columns)
-    return Landed(records, status)
+    current = _versions(files)
+    read = commit_log(spark, work_dir).filter(F.col("status") == archives.OK)
+    same = [current[name].eqNullSafe(read[name]) for name in ("caminho", "tamanho", "modificado_em")]
+    todo = sorted(row["caminho"] for row in current.join(read, same, "left_anti").select("caminho").collect())
+    for _ in range(STORAGE_ATTEMPTS):
+        chunks = [todo[at : at + chunk_size] for at in range(0, len(todo), chunk_size)]
+        todo = [path for chunk in chunks for path in _land_chunk(files.filter(F.col("caminho").isin(chunk)), work_dir, mode, max_rows, kept)]
+    log = commit_log(spark, work_dir).join(files.select("caminho"), "caminho", "left_semi")
+    chunk_ids = [row["lote"] for row in log.select("lote").distinct().collect()]
+    if chunk_ids:
+        reader = spark.read.schema(f"{archives.TAGGED_SCHEMA}, lote string").option("basePath", f"{work_dir}/chunks")
+        landed = reader.parquet(*[f"{work_dir}/chunks/lote={c}" for c in sorted(chunk_ids)])
+    else:
+        landed = spark.createDataFrame([], f"{archives.TAGGED_SCHEMA}, lote string")
+    records = archives.project_layout(archives.promote(landed, log, ("caminho", "lote")), columns)
+    return Landed(records, log.select("caminho", "status", "registros", "erro"))

@@ -69,8 +69,20 @@ def build_silver(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return out
 
 
+def _all_read(spark: SparkSession, root: str) -> bool:
+    """Whether every company and branch archive of the live bronze tables was read."""
+    status = [sink.read_table(spark, root, f"bronze_{name}_status") for name in ("empresas", "estabelecimentos")]
+    return status[0].unionByName(status[1]).filter(F.col("status") != archives.OK).isEmpty()
+
+
 def build_gold(spark: SparkSession, root: str) -> DataFrame | None:
-    """Publish ``gold_empresas`` from the live silver tables when the join has rows."""
+    """Publish ``gold_empresas`` from the live silver tables.
+
+    The live table stays as it is while an archive could not be read, or when
+    the join has no rows.
+    """
+    if not _all_read(spark, root):
+        return sink.read_table(spark, root, "gold_empresas") if sink.table_exists(root, "gold_empresas") else None
     joined = gold_plan.gold_from_silver(
         sink.read_table(spark, root, "silver_empresas"),
         sink.read_table(spark, root, "silver_estabelecimentos"),

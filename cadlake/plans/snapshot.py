@@ -82,11 +82,10 @@ def load_dimensions(
         if archive_name not in present:
             report.messages.append(f"{archive_name}: missing, {table_name} skipped")
             continue
-        files = listing.filter(F.col("caminho") == present[archive_name]).select("caminho")
+        files = listing.filter(F.col("caminho") == present[archive_name])
         landed = land_resumable(spark, files, CODE_FIELDS, f"{work_dir}/{table_name}")
-        failed = landed.status.filter(F.col("status") != "ok").collect()
-        if failed:
-            report.messages.append(f"{archive_name}: {failed[0]['erro']}, {table_name} skipped")
+        if failed := landed.unread():
+            report.messages.append(f"{failed[0]}, {table_name} skipped")
             continue
         path = sink.publish(silver.reference_table(landed.records), root, table_name)
         table = spark.read.parquet(path)
@@ -110,21 +109,26 @@ def build_gold(
 ) -> tuple[DataFrame, StepReport]:
     """Land company and branch archives, join them and publish ``empresas_gold``.
 
-    The gold table is published only when the join has rows; otherwise the
-    live table stays.  ``max_rows`` limits the records read per archive; all
-    are read without it.  The report holds the records read from each side, the
-    rows the join produced and the rows written.
+    The gold table is published only when every archive was read and the join
+    has rows; otherwise the live table stays.  ``max_rows`` limits the records
+    read per archive; all are read without it.  The report holds the records
+    read from each side, the rows the join produced and the rows written, and
+    names the archives that could not be read.
     """
     companies = land_resumable(spark, company_files, COMPANY_FIELDS, f"{work_dir}/empresas", max_rows=max_rows)
     branches = land_resumable(spark, branch_files, BRANCH_FIELDS, f"{work_dir}/estabelecimentos", max_rows=max_rows, columns=GOLD_BRANCH_FIELDS)
-    joined = gold_plan.build_gold(companies.records, branches.records)
-    _, written = sink.publish_if_not_empty(joined, root, "empresas_gold")
+    unread = companies.unread() + branches.unread()
+    written = 0
+    if not unread:
+        joined = gold_plan.build_gold(companies.records, branches.records)
+        _, written = sink.publish_if_not_empty(joined, root, "empresas_gold")
 
     def _read(status: DataFrame) -> int:
         row = status.filter(F.col("status") == "ok").agg(F.sum("registros")).first()
         return int(row[0] or 0)
 
     report = StepReport(
+        messages=unread,
         counts={
             "empresas_lidas": _read(companies.status),
             "estabelecimentos_lidos": _read(branches.status),
@@ -132,9 +136,6 @@ def build_gold(
             "linhas_gravadas": written,
         }
     )
-    for st in (companies.status, branches.status):
-        for r in st.filter(F.col("status") != "ok").collect():
-            report.messages.append(f"{r['caminho']}: {r['erro']}")
     if sink.table_exists(root, "empresas_gold"):
         return sink.read_table(spark, root, "empresas_gold"), report
     return spark.createDataFrame([], GOLD_SCHEMA), report

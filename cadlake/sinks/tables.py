@@ -17,7 +17,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cadlake.sources.files import file_system
+from cadlake.sources.files import file_system, write_whole
 
 POINTER = "_current"
 
@@ -49,11 +49,7 @@ def table_exists(root: str, name: str) -> bool:
 
 
 def _switch(root: str, name: str, version: str) -> None:
-    fs, base = file_system(table_path(root, name))
-    tmp = _join(base, f".{POINTER}.{uuid.uuid4().hex}")
-    with fs.open_output_stream(tmp) as f:
-        f.write(version.encode("utf-8"))
-    fs.move(tmp, _join(base, POINTER))
+    write_whole(_join(table_path(root, name), POINTER), version.encode("utf-8"))
 
 
 def new_version_path(root: str, name: str) -> str:

@@ -71,6 +71,12 @@ _TAGGED_ARROW = pa.schema(
 )
 
 
+# What became of an archive.
+OK = "ok"  # read to the end
+DAMAGED = "falha"  # its content cannot be read
+UNREACHABLE = "indisponivel"  # its storage failed while it was read; another attempt may succeed
+
+
 class ArchiveError(RuntimeError):
     """An archive or member that cannot be read, named in the message."""
 
@@ -208,7 +214,7 @@ def _scan_file(path, content, mode, member_glob, tagged, max_rows):
             yield _record_batch(path, member, start, buf, tagged)
         stream.close()
     if tagged:
-        yield _status_batch(path, "ok", count, None)
+        yield _status_batch(path, OK, count, None)
 
 
 def _scanner(mode: str, member_glob: str | None, on_error: str, max_rows: int | None, only_archives: bool = False):
@@ -230,11 +236,12 @@ def _scanner(mode: str, member_glob: str | None, on_error: str, max_rows: int |
                 except ArchiveError as exc:
                     if not tagged:
                         raise
-                    yield _status_batch(path, "falha", 0, str(exc))
-                except Exception as exc:  # any decoding failure makes the archive unreadable
+                    yield _status_batch(path, DAMAGED, 0, str(exc))
+                except Exception as exc:
                     if not tagged:
                         raise ArchiveError(f"cannot read archive {path}: {exc!r}") from exc
-                    yield _status_batch(path, "falha", 0, f"{type(exc).__name__}: {exc}")
+                    storage_failed = isinstance(exc, OSError) and not isinstance(exc, FileNotFoundError)
+                    yield _status_batch(path, UNREACHABLE if storage_failed else DAMAGED, 0, f"{type(exc).__name__}: {exc}")
 
     return scan
 
@@ -272,7 +279,8 @@ def scan_with_status(
     """Records and one status row per file in a single pass; bad files do not fail the job.
 
     ``tipo`` is 'registro' or 'status'.  A status row has ``status`` 'ok'
-    with the record count, or 'falha' with 0 and an error message.  Records
+    with the record count, or with 0 and an error message 'falha' for damaged
+    or missing content and 'indisponivel' for a storage error.  Records
     already decoded from a file that later fails are still in the output:
     keep only records of files whose status is 'ok' (see :func:`promote`).
     """
@@ -284,15 +292,11 @@ def statuses(tagged: DataFrame) -> DataFrame:
     return tagged.filter(F.col("tipo") == "status").select("caminho", "status", "registros", "erro")
 
 
-def promote(tagged: DataFrame, status: DataFrame) -> DataFrame:
-    """Records of the files whose status is 'ok' only (all or nothing per file).
-
-    ``status`` has one row per file, so it is broadcast; its size is the
-    number of files, known before the scan.
-    """
-    good = status.filter(F.col("status") == "ok").select("caminho")
-    records = tagged.filter(F.col("tipo") == "registro").select("caminho", "membro", "registro", "campos")
-    return records.join(F.broadcast(good), "caminho", "left_semi")
+def promote(tagged: DataFrame, status: DataFrame, by: tuple[str, ...] = ("caminho",)) -> DataFrame:
+    """Records of the files whose status is 'ok' only (all or nothing per file), matched on the columns ``by``."""
+    good = status.filter(F.col("status") == OK).select(*by)
+    records = tagged.filter(F.col("tipo") == "registro").select("caminho", "membro", "registro", "campos", *by[1:])
+    return records.join(good, list(by), "left_semi").select("caminho", "membro", "registro", "campos")
 
 
 def project_layout(records: DataFrame, fields: list[str], source_col: str | None = "arquivo") -> DataFrame:

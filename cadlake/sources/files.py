@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pyarrow.fs as pafs
 
 # Hadoop's names for a store that Arrow knows as s3.
@@ -21,3 +23,14 @@ def file_system(path: str) -> tuple[pafs.FileSystem, str]:
     if "://" in path:
         return pafs.FileSystem.from_uri(arrow_uri(path))
     return pafs.LocalFileSystem(), path
+
+
+def write_whole(path: str, content: bytes) -> None:
+    """Make ``path`` appear with all of ``content``, or not at all if the writer is stopped."""
+    fs, local = file_system(path)
+    folder, _, name = local.rpartition("/")
+    fs.create_dir(folder, recursive=True)
+    unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"  # readers of the folder pass over hidden files
+    with fs.open_output_stream(unfinished) as f:
+        f.write(content)
+    fs.move(unfinished, local)
