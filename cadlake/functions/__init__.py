@@ -21,7 +21,6 @@ from cadlake.functions.parsing import (
     parse_compact_date,
     parse_decimal_comma,
     parse_money_or_null,
-    strict_int_cast,
     strip_leading_zeros,
     trim_text,
 )
@@ -45,7 +44,6 @@ __all__ = [
     "parse_compact_date",
     "parse_decimal_comma",
     "parse_money_or_null",
-    "strict_int_cast",
     "strip_leading_zeros",
     "trim_text",
 ]

@@ -1,8 +1,7 @@
 """Cleaning functions for registry text fields, as native Column expressions.
 
 Every function maps Column -> Column and stays inside whole-stage codegen.
-Casts use ``try_cast`` so malformed text never fails a job under ANSI mode;
-only :func:`strict_int_cast` raises, on purpose.
+Casts use ``try_cast`` so malformed text never fails a job under ANSI mode.
 """
 
 from __future__ import annotations
@@ -101,11 +100,6 @@ def parse_code_or_zero(c: Column | str) -> Column:
     return F.coalesce(parse_code_or_null(c), F.lit(0))
 
 
-def strict_int_cast(c: Column | str) -> Column:
-    """Plain integer cast: malformed text fails the query under ANSI mode."""
-    return _col(c).cast("int")
-
-
 def parse_money_or_null(c: Column | str) -> Column:
     """Money with a decimal comma: every ',' becomes '.', then a decimal rounded half up.
 

@@ -66,7 +66,6 @@ def market_slice(
     folder: str,
     setor: str = dashboard.ALL_INDUSTRIES,
     cidade: str = dashboard.ALL_CITIES,
-    keep_key: bool = False,
 ) -> DataFrame:
     """The dashboard slice, optionally filtered by exact industry and city names."""
     return dashboard.market_slice(
@@ -75,7 +74,6 @@ def market_slice(
         reference(spark, folder, "municipios"),
         setor=setor,
         cidade=cidade,
-        keep_key=keep_key,
     )
 
 
@@ -126,7 +124,7 @@ def kpis_by_filter_choice(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_companies_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct companies per city name."""
-    return dashboard.approx_companies_by_city(market_slice(spark, folder, keep_key=True))
+    return dashboard.approx_companies_by_city(silver_companies(spark, folder), silver_branches(spark, folder), reference(spark, folder, "municipios"))
 
 
 def dashboard_page(
@@ -198,9 +196,10 @@ def cleaning_losses(spark: SparkSession, folder: str, root: str | None = None) -
 # --------------------------------------------------------------------- reports
 
 LEGAL_FORM_CAPITAL = """
-SELECT n.descricao AS natureza, e.capital_social
-FROM empresas_amostra e JOIN naturezas_referencia n ON CAST(e.natureza_juridica AS INT) = CAST(n.codigo AS INT)
-WHERE e.capital_social > :minimo
+WITH funded AS (
+  SELECT natureza_juridica AS codigo, capital_social FROM empresas_amostra WHERE capital_social > :minimo
+)
+SELECT descricao AS natureza, capital_social FROM funded JOIN naturezas_referencia USING (codigo)
 """
 
 
@@ -298,6 +297,11 @@ def erase_accounts(spark: SparkSession, folder: str, root: str | None = None) ->
     return table_sink.read_table(spark, root, "usuarios")
 
 
+def erasure_leftovers(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that still name people who asked for erasure."""
+    return accounts.erasure_leftovers(_t(spark, folder, "usuarios"), _t(spark, folder, "cadastros"), _t(spark, folder, "exclusoes"))
+
+
 def lookup_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts named by the erasure requests."""
     return accounts.lookup_accounts(_t(spark, folder, "usuarios"), _t(spark, folder, "exclusoes"))

@@ -87,13 +87,3 @@ def validate_rows(df: DataFrame, rules: list[tuple[str, Column]], reason: str =
     for name, failed in rules:
         expr = F.when(failed, F.lit(name)) if expr is None else expr.when(failed, F.lit(name))
     return df.withColumn(reason, expr)
-
-
-def default_values(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
-    """Fill nulls of the given columns with their defaults (adding missing columns)."""
-    for name, value in defaults.items():
-        if name in df.columns:
-            df = df.withColumn(name, F.coalesce(F.col(name), value))
-        else:
-            df = df.withColumn(name, value)
-    return df

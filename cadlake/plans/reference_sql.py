@@ -296,3 +296,13 @@ SELECT {_tok('descricao')} AS natureza, {_money(_tok('capital_social'))} AS capi
 FROM empresas JOIN naturezas ON {_code_zero(_tok('natureza_juridica'))} = {_code_null(_tok('codigo'))}
 WHERE {_money(_tok('capital_social'))} > 0
 """
+
+ERASURE_LEFTOVERS_SQL = f"""
+WITH asked AS (SELECT pedido_id, recebido_em, lower({_trim('email')}) AS k FROM exclusoes WHERE {_trim('email')} <> ''),
+kept AS (SELECT id, email FROM usuarios WHERE email NOT IN (SELECT email FROM exclusoes WHERE email IS NOT NULL)),
+made AS (SELECT DISTINCT pedido_id, recebido_em, email FROM cadastros)
+SELECT 'usuarios', id, email, min(pedido_id) FROM kept JOIN asked ON lower({_trim('email')}) = k GROUP BY id, email
+UNION ALL
+SELECT 'cadastros', made.pedido_id, email, min(asked.pedido_id)
+FROM made JOIN asked ON lower({_trim('email')}) = k AND asked.recebido_em >= made.recebido_em GROUP BY made.pedido_id, email
+"""

@@ -110,16 +110,3 @@ def trimmed_reference_table(bronze: DataFrame) -> DataFrame:
         parse_code_or_null(null_tokens("codigo")).alias("codigo"),
         trim_text(null_tokens("descricao")).alias("descricao"),
     )
-
-
-def load_dimensions(bronze_by_name: dict[str, DataFrame]) -> DataFrame:
-    """All present code tables in one frame tagged with their reference-table name."""
-    frames = [
-        reference_table(df).select(F.lit(REFERENCE_TABLES[name]).alias("tabela"), "codigo", "descricao")
-        for name, df in bronze_by_name.items()
-        if df is not None
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

@@ -3,14 +3,11 @@
 The dialect needs care: the charset must be spelled ``ISO-8859-1``, the
 default backslash escape would corrupt ``""`` and fields ending in ``\\``, and
 quoted line breaks need ``multiLine`` (which reads each file in one task).
-Schemas bind by position, so every column up to the last one used is
-declared.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 CSV_DIALECT = {
     "sep": ";",
@@ -25,16 +22,10 @@ CSV_DIALECT = {
 }
 
 
-def csv_scan(spark: SparkSession, paths: list[str], fields: list[str]) -> DataFrame:
-    """Every field as text, named by position; an empty field is null."""
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in fields])
-    return spark.read.schema(schema).options(**CSV_DIALECT).csv(paths)
-
-
 def csv_scan_inferred(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The same dialect with types inferred from the values (an extra pass over the data).
+    """Types inferred from the values (an extra pass over the data).
 
     Digit-only keys become numbers and lose their leading zeros, which is why
-    the loaders prefer :func:`csv_scan`.
+    the loaders read every field as text.
     """
     return spark.read.options(**CSV_DIALECT).option("inferSchema", "true").csv(paths)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cadlake.plans.accounts import ACCOUNT_COLUMNS, MIN_PASSWORD_LENGTH, password_hash
+from cadlake.session import staged
 
 SIGNUP, ERASURE = "cadastro", "exclusao"
 EVENT_COLUMNS = ["tipo", "pedido_id", "recebido_em", "email", "nome", "valido", "senha_hash"]
@@ -107,9 +108,8 @@ def accounts_from_requests(accounts: DataFrame, events: DataFrame) -> DataFrame:
     """
     ev = events.dropDuplicates(["tipo", "pedido_id"]).filter(F.col("email").isNotNull())
     ev = ev.withColumn("_k", _order_key())
-    last_erasure = (
-        ev.filter(F.col("tipo") == ERASURE).groupBy("email").agg(F.max("_k").alias("_last_del"))
-    )
+    # One row per e-mail, written so that the joins below can split an e-mail with very many sign-ups.
+    last_erasure = staged(ev.filter(F.col("tipo") == ERASURE).groupBy("email").agg(F.max("_k").alias("_last_del")), "last-erasures")
     originals = accounts.select(*ACCOUNT_COLUMNS)
     signups = ev.filter((F.col("tipo") == SIGNUP) & F.col("valido")).join(last_erasure, "email", "left")
     after_erasure = signups.filter(F.col("_last_del").isNotNull() & (F.col("_k") > F.col("_last_del")))

@@ -129,3 +129,24 @@ def test_first_per_key_with_a_hot_key(spark):
     first = {r.email: r.pedido_id for r in first_per_key(df, "email", ["recebido_em", "pedido_id"]).collect()}
     assert first["hot"] == 1
     assert len(first) == 1 + 6667
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_hot_keys_are_reduced_before_they_are_joined(spark):
+    """Below the join stands an aggregate: one row per e-mail, or per company and city."""
+    from cadlake.plans.dashboard import approx_companies_by_city
+
+    requests = _signups(spark, [(1, 0, "n", "a@x", "12345678"), (2, 1, "n", "a@x", "12345678")])
+    emails = _plan(accounts.known_emails(_accounts(spark, ["b@x"]), requests))
+    assert emails.index("Join LeftOuter") < emails.index("Aggregate [email")
+
+    companies = spark.createDataFrame([("1", 5)], "cnpj_basico string, capital_social int")
+    branches = spark.createDataFrame([("1", 7), ("1", 7), ("1", 8)], "cnpj_basico string, cod_municipio int")
+    cities = spark.createDataFrame([(7, "A"), (8, "A")], "codigo int, descricao string")
+    counted = approx_companies_by_city(companies, branches, cities)
+    assert [tuple(row) for row in counted.collect()] == [("A", 1)]
+    plan = _plan(counted)
+    assert plan.index("Join LeftSemi") < plan.index("Aggregate [cnpj_basico") and "cod_municipio" in plan.split("Aggregate [cnpj_basico")[1].split("]")[0]

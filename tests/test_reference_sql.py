@@ -28,6 +28,7 @@ PAIRS = {
     "validate_account_requests": (jobs.validate_account_requests, q.VALIDATE_ACCOUNT_REQUESTS_SQL),
     "insert_if_absent": (jobs.insert_if_absent, q.NEW_EMAIL_REQUESTS_SQL),
     "erase_accounts": (jobs.erase_accounts, q.REMAINING_ACCOUNTS_SQL),
+    "erasure_leftovers": (jobs.erasure_leftovers, q.ERASURE_LEFTOVERS_SQL),
     "lookup_accounts": (jobs.lookup_accounts, q.REQUESTED_ACCOUNTS_SQL),
     "archive_discovery": (jobs.archive_discovery, q.COMPANY_ARCHIVES_SQL),
     "dimension_code_check": (jobs.dimension_code_check, q.DIMENSION_CODE_CHECK_SQL),
