@@ -21,9 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadlake.session import staged
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?=[\s/])[^>]*/>"
+    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
     r"|<[!?][^>]*>",
     re.S | re.I,
@@ -33,7 +36,9 @@ CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "aside"
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "tr", "th", "caption", "figcaption", "hr", "address", "head"}
 PROSE = (BLOCKS - CONTAINERS - {"hr", "head"}) | {"td", "blockquote"}
 LONG_TEXT = 80  # characters from which text in any other container counts as prose
-CLUTTER_TAGS = {"nav", "aside", "footer", "form", "button", "select", "dialog", "menu", "head"}
+CLUTTER_TAGS = {"nav", "aside", "footer", "button", "select", "dialog", "menu", "head"}
+# What these tags open ends, even without an end tag, the head or a button that was left open.
+NEVER_IN_BUTTONS = {"main", "article", "section", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "table", "blockquote"}
 CLUTTER_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu modal nav "
     "navbar navigation newsletter notice notices popup promo promoted related reply replies share sharing sidebar social sponsor sponsored subscribe "
@@ -73,6 +78,8 @@ def _names(attributes: str) -> set[str]:
 
 
 def _named(tag: str, names: set[str]) -> int:
+    if tag == "form":
+        return 1  # it may be wrapped around the whole page
     if tag in ("html", "body") or not names & CLUTTER_NAMES:
         return 0
     return 1 if tag == "main" or names - CLUTTER_NAMES - NEUTRAL_NAMES else 2
@@ -123,6 +130,10 @@ def blocks(page: str) -> list[Block]:
         if tag not in BLOCKS and tag not in CLUTTER_TAGS:
             continue
         close()
+        if not token["end"]:
+            ended = {"head", "button", "select"} if tag in NEVER_IN_BUTTONS else {"head"} if tag in BLOCKS else set()
+            still_open = next((depth for depth, c in enumerate(stack) if c.tag in ended), len(stack))
+            del stack[still_open:]
         linked, inner = 0, "" if token["end"] else tag
         if token["end"]:
             if any(c.tag == tag for c in stack):
@@ -204,6 +215,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"), host.alias("host"))
     votes = rows.select("host", "html").mapInArrow(_votes, "host string, path string, votes double")
     sums = votes.groupBy("host", "path").agg(F.round(F.sum("votes"), 6).alias("votes"))
-    winners = sums.groupBy("host").agg(F.max_by("path", F.struct("votes", "path")).alias("path"))
+    # Written, so that Spark knows its size and can split a host with very many pages in the join.
+    winners = staged(sums.groupBy("host").agg(F.max_by("path", F.struct("votes", "path")).alias("path")), "host-paths")
     types = dict(pages.dtypes)
     return rows.join(winners, "host", "left").select("page_id", "url", "html", "path").mapInArrow(_read, f"page_id {types['page_id']}, url string, text string")
