@@ -5,8 +5,9 @@ histogram with at most ``capacity`` entries however large the corpus is.  The
 histogram is packed on the driver with a linear grouping scheme: large lengths
 are rounded up within groups of equal cardinality, a linear program finds how
 often each combination of those few sizes is used, the actual lengths take the
-rounded places, and everything left is placed best fit, longest first.  The
-plan is a list of runs ("pieces 400 to 900 of length 731 go to sequences 120
+rounded places, and everything left is placed best fit, longest first.  Few and
+many groups are tried, and best fit alone; the plan with fewest sequences stays.
+It is a list of runs ("pieces 400 to 900 of length 731 go to sequences 120
 to 620 at offset 1290"), which the tasks look up by length and rank.
 """
 
@@ -243,12 +244,12 @@ class _Plan:
                 self._offer(room, first + take, number - take)
 
 
-def pack_histogram(counts: dict[int, int], capacity: int, groups: int = 4, large: float = 1 / 3) -> list[tuple[int, int, int, int, int]]:
-    """Runs (length, first rank, number, first sequence, offset) that place every piece once."""
+def _grouped_plan(counts: dict[int, int], capacity: int, groups: int, large: float = 1 / 3) -> _Plan:
+    """Place every piece; lengths above ``large`` of a sequence go in so many groups, none for 0."""
     plan = _Plan({n: c for n, c in counts.items() if c}, capacity)
     big = [n for n in sorted(plan.left, reverse=True) if capacity * large < n < capacity]
     total = sum(plan.left[n] for n in big)
-    if total:
+    if total and groups:
         share, members, filled = total / groups, [[]], 0
         for n in big:
             if members[-1] and filled >= share * len(members):
@@ -260,7 +261,12 @@ def pack_histogram(counts: dict[int, int], capacity: int, groups: int = 4, large
         for number, column in configurations(sizes, demand, capacity):
             plan.fill_configuration(number, [members[g] for g in np.flatnonzero(column) for _ in range(column[g])])
     plan.best_fit()
-    return plan.runs
+    return plan
+
+
+def pack_histogram(counts: dict[int, int], capacity: int, groups: tuple[int, ...] = (4, 16, 64, 0)) -> list[tuple[int, int, int, int, int]]:
+    """Runs (length, first rank, number, first sequence, offset) that place every piece once."""
+    return min((_grouped_plan(counts, capacity, g) for g in groups), key=lambda plan: plan.sequences).runs
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
