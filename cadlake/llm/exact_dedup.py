@@ -138,7 +138,7 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = 64 << 20) -> DataFrame
 
 def deduplicated(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that stay, with their own columns."""
-    kept = exact_duplicates(docs, **options).filter("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    rows = docs.withColumn("_sha", F.sha2(normalised(F.col("text")), 256)).withColumn("_id", F.col("doc_id").cast("long"))
-    filled = [F.coalesce("_id", F.lit(-1)).alias("_id"), "_sha"]
-    return rows.select(*docs.columns, *filled).join(kept.select(*filled), ["_id", "_sha"], "left_semi").dropDuplicates(["_id", "_sha"]).select(*docs.columns)
+    row_id, digest = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_id"), F.sha2(normalised(F.col("text")), 256).alias("_sha")
+    kept = exact_duplicates(docs, **options).filter("kept").select(row_id, F.col("text_sha256").alias("_sha"))
+    whole = docs.select(F.struct("*").alias("row"), row_id, digest)
+    return whole.join(kept, ["_id", "_sha"], "left_semi").dropDuplicates(["_id", "_sha"]).select("row.*")

@@ -166,7 +166,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     Rows equal in id and text are taken equally often, rounded up.
     """
-    copies = mix_sources(docs, **options).groupBy("doc_id", "row").agg(F.ceil(F.avg("copies")).cast("int").alias("_copies"))
-    chosen = copies.filter("_copies > 0").select(F.col("doc_id").alias("_id"), F.col("row").alias("_row"), "_copies")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_row"))
-    return docs.join(chosen, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    copies = mix_sources(docs, **options).groupBy("doc_id", "row").agg(F.ceil(F.avg("copies")).cast("int").alias("copies")).filter("copies > 0")
+    whole = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_row"))
+    same = F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_row") == F.col("row"))
+    taken = whole.join(copies, same).select("document", F.explode(F.sequence(F.lit(1), "copies")))
+    return taken.select("document.*")

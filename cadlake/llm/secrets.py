@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadlake.llm.spans import find, listed, no_spans, number_of
+from cadlake.llm.spans import find, in_order, listed, no_spans, number_of
 from cadlake.session import staged
 
 NAMES = r"(?i:password|passwd|secret|token|api_?key)"
@@ -79,7 +79,7 @@ def digest(found: DataFrame) -> DataFrame:
         "doc_id",
         *[number_of(F.col("base"), kind).alias(f"n_{kind}") for kind in KINDS],
         F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
-        listed(F.concat("base", "live")).alias("spans"),
+        listed(in_order(F.concat("base", "live"), [*KINDS, "token"])).alias("spans"),
         "n_live",
         "n_example",
     )

@@ -180,4 +180,5 @@ def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of its group, with their own columns."""
     groups = near_duplicates(docs, **options)
     kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("_id")).distinct()
-    return docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))).join(kept, "_id", "left_semi").select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_id"))
+    return whole.join(kept, "_id", "left_semi").select("row.*")

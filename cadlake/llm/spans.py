@@ -36,6 +36,13 @@ def find(text: Column, pattern: str | Column, kind: str) -> Column:
     return F.when(F.size(matches) == 0, no_spans()).otherwise(F.aggregate(steps, begin, add, lambda done: done["found"]))
 
 
+def in_order(spans: Column, kinds: list[str]) -> Column:
+    """Spans by start, then by their kind's place in ``kinds``."""
+    place = F.array(*map(F.lit, kinds))
+    keyed = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.array_position(place, s["kind"]).alias("place"), s["end"].alias("end"), s.alias("span")))
+    return F.transform(F.array_sort(keyed), lambda k: k["span"])
+
+
 def listed(spans: Column) -> Column:
     """``kind:start:end`` of every span, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

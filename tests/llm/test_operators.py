@@ -217,7 +217,7 @@ def test_secrets_by_owner(spark):
     live, example = "Zx9" + "aB3dE" * 5, "Qw7" + "kL2mN" * 5
     rows = [(k, f"see {example} here", f"o{k}") for k in range(4)] + [(8, f"{live} API_KEY: 'abcdefghijkl' token=short AKIA{'X1' * 8} {'0af' * 6}", "o1"), (9, None, None)]
     got = {r["doc_id"]: r for r in secrets.digest(secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, who string"), owner="who")).collect()}
-    assert got[8]["spans"] == "assign:29:51,access:65:85,hex:86:104,token:0:28" and got[8]["n_live"] == 4
+    assert got[8]["spans"] == "token:0:28,assign:29:51,access:65:85,hex:86:104" and got[8]["n_live"] == 4
     assert (got[0]["spans"], got[0]["n_example"], got[9]["spans"]) == ("", 1, "")
 
 
@@ -273,3 +273,54 @@ def test_odd_and_empty_tables(odd, name):
     rows = OPERATORS[name](odd).count()
     assert rows <= 32 * 2 if "rows" in name else rows >= 32
     assert OPERATORS[name](odd.limit(0)).count() == 0
+
+
+ARTICLE = "<article><h1>Title</h1><p>" + "Some text of the article. " * 6 + "</article>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<html><body><form action=/><nav>Menu</nav><input name=state>{ARTICLE}<footer>f</footer></form></body></html>",
+        f"<html><body><form action=/><div class=page>{ARTICLE.replace('article>', 'div>')}</div></form></body></html>",
+        f"<html><head><title>t</title><meta charset=utf-8><body>{ARTICLE}</body></html>",
+        f"<html><head><title>t</title>{ARTICLE}</html>",
+        f"<html><body><svg class=icon />{ARTICLE}</body></html>",
+        f"<html><body><button>Share{ARTICLE}</body></html>",
+        f"<html><body><title-card>{ARTICLE}</title-card></body></html>",
+        f"<html><body>{ARTICLE}<form class=signup><p>Get our letter</p><label>Your address</label><button>Send</button></form></body></html>",
+    ],
+)
+def test_articles_on_untidy_pages(page):
+    text = "Title\n" + ("Some text of the article. " * 6).strip()
+    assert html_text.text_in(html_text.blocks(page), None) == text
+
+
+@pytest.mark.parametrize("least, most", [(600, 1400), (1, 2048), (1000, 1100), (30, 700), (683, 1024)])
+def test_packing_needs_no_more_than_best_fit(least, most):
+    import bisect
+    from collections import Counter
+
+    rng = random.Random(least)
+    lengths = [rng.randint(least, most) for _ in range(4000)]
+    rooms = []  # of the sequences opened so far, smallest first
+    for length in sorted(lengths, reverse=True):
+        at = bisect.bisect_left(rooms, length)
+        room = rooms.pop(at) if at < len(rooms) else 2048
+        bisect.insort(rooms, room - length)
+    runs = packing.pack_histogram(dict(Counter(lengths)), 2048)
+    assert sum(number for _, _, number, _, _ in runs) == len(lengths)
+    assert max(first + number for _, _, number, first, _ in runs) <= len(rooms)
+
+
+def test_columns_named_like_those_inside_are_kept(spark, texts):
+    """Every function that returns the rows it was given leaves their columns alone."""
+    names = ["_id", "_sha", "_row", "_copy", "_copies", "row", "copies", "document"]
+    rows = [(k, t, "s", *(f"{name}{k}" for name in names)) for k, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, f"doc_id long, text string, source string, {', '.join(f'`{n}` string' for n in names)}")
+    for step in (exact_dedup.deduplicated, simhash.one_of_each_group, mixing.mixed_documents):
+        left = step(table)
+        assert left.columns == table.columns
+        found = {tuple(row) for row in left.collect()}
+        assert found and found <= set(rows)
+
