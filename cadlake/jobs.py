@@ -290,10 +290,17 @@ def insert_if_absent(spark: SparkSession, folder: str, root: str | None = None)
 
 
 def erase_accounts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Erase the requested accounts and publish the new table; returns it."""
+    """Erase the requested accounts and publish the new table; returns it.
+
+    Older versions of the table still hold the erased rows.  Those that this
+    process wrote are removed.  The others belong to whoever keeps the folder;
+    their paths are published as ``versoes_a_apagar``.
+    """
     root = root or scratch_path(spark, "accounts")
     current = _t(spark, folder, "usuarios")
     table_sink.publish(accounts.erase_accounts(current, _t(spark, folder, "exclusoes")), root, "usuarios")
+    left = [(path,) for path in table_sink.superseded_versions(root, "usuarios") if not table_sink.drop_version(path)]
+    table_sink.publish(spark.createDataFrame(left, "caminho string"), root, "versoes_a_apagar")
     return table_sink.read_table(spark, root, "usuarios")
 
 

@@ -91,12 +91,11 @@ def commit_log(spark: SparkSession, work_dir: str) -> DataFrame:
     return last.select("row.*")
 
 
-def _land_chunk(chunk: DataFrame, work_dir: str, mode: str, max_rows: int | None, kept: F.Column) -> list[str]:
+def _land_chunk(chunk: DataFrame, work_dir: str, mode: str, max_rows: int | None, kept: list[int]) -> list[str]:
     """Decode and commit some archives; returns those whose storage failed."""
     chunk_id = uuid.uuid4().hex
     path = f"{work_dir}/chunks/lote={chunk_id}"
-    tagged = archives.scan_with_status(archives.one_task_per_file(chunk), mode, None, max_rows)
-    tagged.withColumn("campos", F.when(F.col("campos").isNotNull(), kept)).write.parquet(path)
+    archives.scan_with_status(archives.one_task_per_file(chunk), mode, None, max_rows, kept).write.parquet(path)
     status = archives.statuses(chunk.sparkSession.read.schema(archives.TAGGED_SCHEMA).parquet(path))
     now = dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds")
     rows = [row.asDict() | {"lote": chunk_id, "gravado_em": now} for row in status.join(_versions(chunk), "caminho").collect()]
@@ -122,7 +121,7 @@ def land_resumable(
     ``modificado_em``.  Only ``columns`` are kept of the ``fields`` (all by default).
     """
     columns = columns or fields
-    kept = F.array(*[F.get("campos", F.lit(fields.index(name))) for name in columns])
+    kept = [fields.index(name) for name in columns]
     chunk_size = chunk_size or 4 * spark.sparkContext.defaultParallelism
     current = _versions(files)
     read = commit_log(spark, work_dir).filter(F.col("status") == archives.OK)

@@ -107,6 +107,14 @@ def create_if_absent(spark: SparkSession, root: str, name: str, schema: T.Struct
     return read_table(spark, root, name)
 
 
+def superseded_versions(root: str, name: str) -> list[str]:
+    """Paths of the versions of ``name`` that are not live, oldest first."""
+    fs, base = file_system(table_path(root, name))
+    folders = [i.base_name for i in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True)) if i.type == pafs.FileType.Directory]
+    live = current_version(root, name)
+    return [path for path in (_join(table_path(root, name), f) for f in sorted(folders) if f.startswith("v-")) if path != live]
+
+
 def drop_version(path: str) -> bool:
     """Delete a superseded version written by this process; other paths are left alone."""
     if path not in _WRITTEN_HERE:

@@ -143,11 +143,13 @@ def _member_streams(raw, mode: str, member_glob: str | None, path: str) -> Itera
     yield first.filename, None if first.is_dir() else outer.open(first)
 
 
-def _records(stream) -> Iterator[list[str | None]]:
+def _records(stream, kept: list[int] | None) -> Iterator[list[str | None]]:
     text = io.TextIOWrapper(stream, encoding="latin-1", newline="\n")
     # The parser would end a record at a lone CR; a sign that Latin-1 lacks stands in for it.
     lines = (LONE_CR.sub(CR_SIGN, line) if "\r" in line else line for line in text)
     for fields in csv.reader(lines, delimiter=";", quotechar='"', doublequote=True, strict=False):
+        if kept is not None:
+            fields = [fields[at] if at < len(fields) else None for at in kept]
         yield [f.replace(CR_SIGN, "\r") if f else None for f in fields] or [None]
 
 
@@ -194,14 +196,14 @@ def _status_batch(path, status, count, error) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(cols, schema=_TAGGED_ARROW)
 
 
-def _scan_file(path, content, mode, member_glob, tagged, max_rows):
+def _scan_file(path, content, mode, member_glob, tagged, max_rows, kept):
     count = 0
     for member, stream in _member_streams(_open_source(path, content), mode, member_glob, path):
         if stream is None:
             continue
         buf: list = []
         start = 1
-        for rec in _records(stream):
+        for rec in _records(stream, kept):
             if max_rows is not None and count >= max_rows:
                 break
             buf.append(rec)
@@ -217,7 +219,7 @@ def _scan_file(path, content, mode, member_glob, tagged, max_rows):
         yield _status_batch(path, OK, count, None)
 
 
-def _scanner(mode: str, member_glob: str | None, on_error: str, max_rows: int | None, only_archives: bool = False):
+def _scanner(mode: str, member_glob: str | None, on_error: str, max_rows: int | None, only_archives: bool = False, kept: list[int] | None = None):
     tagged = on_error == "status"
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,7 +234,7 @@ def _scanner(mode: str, member_glob: str | None, on_error: str, max_rows: int |
                 if only_archives and not zipfile.is_zipfile(_open_source(path, content)):
                     continue
                 try:
-                    yield from _scan_file(path, content, mode, member_glob, tagged, max_rows)
+                    yield from _scan_file(path, content, mode, member_glob, tagged, max_rows, kept)
                 except ArchiveError as exc:
                     if not tagged:
                         raise
@@ -275,6 +277,7 @@ def scan_with_status(
     mode: str = ZIP,
     member: str | None = None,
     max_rows: int | None = None,
+    kept: list[int] | None = None,
 ) -> DataFrame:
     """Records and one status row per file in a single pass; bad files do not fail the job.
 
@@ -283,8 +286,9 @@ def scan_with_status(
     or missing content and 'indisponivel' for a storage error.  Records
     already decoded from a file that later fails are still in the output:
     keep only records of files whose status is 'ok' (see :func:`promote`).
+    ``kept`` are the positions of the fields to keep (all by default).
     """
-    return _files(files).mapInArrow(_scanner(mode, member, "status", max_rows), TAGGED_SCHEMA)
+    return _files(files).mapInArrow(_scanner(mode, member, "status", max_rows, kept=kept), TAGGED_SCHEMA)
 
 
 def statuses(tagged: DataFrame) -> DataFrame:

@@ -12,17 +12,23 @@ later batch) is loaded only from the first batch that could read it whole.
 
 from __future__ import annotations
 
+import json
+
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cadlake.layouts import COMPANY_FIELDS
 from cadlake.plans import silver
-from cadlake.plans.loading import folder_files, path_exists
+from cadlake.plans.loading import folder_files
 from cadlake.sources import archives
+from cadlake.sources.files import file_system, write_whole
 
 # Glob of the file source: names ending in .zip in any letter case.
 ZIP_GLOB = "*.[zZ][iI][pP]"
+# Folder of the reports on empty archives; Spark passes over names that begin with "_".
+EMPTY_LOG = "_vazios"
 # Fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -47,38 +53,46 @@ def start_archive_stream(
     paths = paths.filter(archives.is_company_archive("caminho"))
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        empty = _unreported_empty_archives(spark, watch_dir, out_dir)
-        if batch.isEmpty() and empty is None:
+        reported = _reported_empty(out_dir, batch_id)
+        empty = sorted(_empty_archives(spark, watch_dir) - reported)
+        if batch.isEmpty() and not empty:
             return
         tagged = archives.scan_with_status(archives.one_task_per_file(batch))
-        if empty is not None:
-            tagged = tagged.unionByName(empty)
+        if empty:
+            rows = [(path, None, None, None, "status", archives.DAMAGED, 0, "empty file") for path in empty]
+            tagged = tagged.unionByName(spark.createDataFrame(rows, archives.TAGGED_SCHEMA))
         tagged.withColumn("lote", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out_dir}/lote={batch_id}")
+        if empty:
+            write_whole(f"{out_dir}/{EMPTY_LOG}/{batch_id:012d}.json", json.dumps(sorted(reported.union(empty))).encode())
 
     writer = paths.writeStream.foreachBatch(land_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _unreported_empty_archives(spark: SparkSession, watch_dir: str, out_dir: str) -> DataFrame | None:
-    """'falha' status rows for zero-byte company archives not reported yet.
+def _empty_archives(spark: SparkSession, watch_dir: str) -> set[str]:
+    """Paths of zero-byte company archives.
 
     Spark's file sources skip empty files, so the stream never offers them;
     they are found by listing the folder's metadata instead.
     """
-    listing = folder_files(spark, watch_dir)
-    empty = listing.filter((F.col("tamanho") == 0) & archives.is_company_archive("caminho"))
-    names = [r["caminho"] for r in empty.select("caminho").collect()]
-    if not names:
-        return None
-    if path_exists(out_dir):
-        seen = spark.read.parquet(out_dir).filter(F.col("tipo") == "status")
-        seen_names = {r["n"] for r in seen.select(archives.file_name("caminho").alias("n")).distinct().collect()}
-        names = [n for n in names if n.rsplit("/", 1)[-1] not in seen_names]
-    if not names:
-        return None
-    rows = [(n, None, None, None, "status", "falha", 0, "empty file") for n in names]
-    return spark.createDataFrame(rows, archives.TAGGED_SCHEMA)
+    empty = folder_files(spark, watch_dir).filter((F.col("tamanho") == 0) & archives.is_company_archive("caminho"))
+    return {row["caminho"] for row in empty.select("caminho").collect()}
+
+
+def _reported_empty(out_dir: str, batch_id: int) -> set[str]:
+    """Empty archives that batches before this one reported.
+
+    Each report holds the earlier ones too, so one small file is read however
+    long the stream has run, and a replayed batch passes over its own.
+    """
+    fs, local = file_system(f"{out_dir}/{EMPTY_LOG}")
+    reports = fs.get_file_info(pafs.FileSelector(local, allow_not_found=True))
+    earlier = [r for r in reports if r.extension == "json" and not r.base_name.startswith(".") and int(r.base_name[:-5]) < batch_id]
+    if not earlier:
+        return set()
+    with fs.open_input_stream(max(earlier, key=lambda r: r.base_name).path) as f:
+        return set(json.loads(f.read()))
 
 
 def landed_status(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -98,6 +112,6 @@ def loaded_companies(spark: SparkSession, out_dir: str) -> DataFrame:
     tagged = spark.read.parquet(out_dir)
     status = landed_status(spark, out_dir)
     good = status.filter(F.col("status") == "ok").select("caminho", "lote")
-    records = tagged.filter(F.col("tipo") == "registro").join(F.broadcast(good), ["caminho", "lote"], "left_semi")
+    records = tagged.filter(F.col("tipo") == "registro").join(good, ["caminho", "lote"], "left_semi")
     bronze = archives.project_layout(records, COMPANY_FIELDS)
     return silver.loaded_companies(bronze)
