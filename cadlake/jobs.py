@@ -183,6 +183,16 @@ def industry_presence(spark: SparkSession, folder: str) -> DataFrame:
     return industries.industry_presence(_t(spark, folder, "estabelecimentos"))
 
 
+def industry_survival(spark: SparkSession, folder: str, until: dt.date = industries.SNAPSHOT_DAY) -> DataFrame:
+    """The share of each industry's branches still open after each year."""
+    return industries.survival(_t(spark, folder, "estabelecimentos"), reference(spark, folder, "cnaes"), until)
+
+
+def city_specialisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Industries that a city has more of than the country."""
+    return industries.city_specialisation(_t(spark, folder, "estabelecimentos"), reference(spark, folder, "cnaes"), reference(spark, folder, "municipios"))
+
+
 def cleaning_losses(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Values the cleaning cannot read, per archive and field; publishes them as ``valores_invalidos``."""
     root = root or scratch_path(spark, "tables")

@@ -1,13 +1,17 @@
-"""Industries over all branches: their openings and closures, and who is active in them."""
+"""Industries over all branches: openings, closures and survival, who is active in them, and where they gather."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadlake.functions import null_tokens, parse_code_or_zero, parse_compact_date, strip_leading_zeros
+from cadlake.session import staged
 
-CLOSED = "08"
+ACTIVE, CLOSED = "02", "08"
+SNAPSHOT_DAY = dt.date(2026, 2, 14)
 
 
 def openings_closures(branches: DataFrame, cnaes: DataFrame) -> DataFrame:
@@ -51,3 +55,46 @@ def industry_presence(branches: DataFrame) -> DataFrame:
     return by_company.groupBy("cnae").agg(
         F.sum("principal").alias("principal"), F.sum("secundaria").alias("secundaria"), F.count("empresa").alias("empresas")
     )
+
+
+def survival(branches: DataFrame, cnaes: DataFrame, until: dt.date = SNAPSHOT_DAY) -> DataFrame:
+    """Per industry description and year of age, the share of branches that are still open.
+
+    The Kaplan-Meier estimate: a branch that is open on ``until`` counts as at
+    risk up to its age and never as closed.  Branches with an unreadable date,
+    or that close before they open, are left out.  Ages are counted per code
+    before the code table is joined, so few rows meet it.
+    """
+    closed = F.col("situacao_cadastral").eqNullSafe(CLOSED)
+    start = parse_compact_date(null_tokens("data_abertura"))
+    end = F.when(closed, parse_compact_date(null_tokens("data_situacao_cadastral"))).otherwise(F.lit(until))
+    lives = branches.select(parse_code_or_zero(null_tokens("cnae_fiscal")).alias("codigo"), start.alias("start"), end.alias("end"), closed.cast("long").alias("closed"))
+    birthday_ahead = 100 * F.month("end") + F.day("end") < 100 * F.month("start") + F.day("start")
+    age = (F.year("end") - F.year("start") - birthday_ahead.cast("int")).alias("idade")
+    by_code = lives.filter("end >= start").groupBy("codigo", age).agg(F.count("*").alias("n"), F.sum("closed").alias("fechadas"))
+    named = by_code.join(cnaes.filter("descricao IS NOT NULL"), "codigo").withColumnRenamed("descricao", "setor")
+    every_age = named.groupBy("setor").agg(F.explode(F.sequence(F.lit(0), F.max("idade"))).alias("idade"))
+    gaps = every_age.withColumns({"n": F.lit(0).cast("long"), "fechadas": F.lit(0).cast("long")})
+    ages = named.select("setor", "idade", "n", "fechadas").unionByName(gaps).groupBy("setor", "idade").agg(F.sum("n").alias("n"), F.sum("fechadas").alias("fechadas"))
+    so_far = Window.partitionBy("setor").orderBy("idade").rowsBetween(Window.unboundedPreceding, 0)
+    from_here = Window.partitionBy("setor").orderBy("idade").rowsBetween(0, Window.unboundedFollowing)
+    at_risk = ages.withColumn("em_risco", F.sum("n").over(from_here))
+    stays = F.product(1 - F.col("fechadas") / F.col("em_risco")).over(so_far)
+    return at_risk.select("setor", "idade", "em_risco", "fechadas", stays.alias("sobrevivencia"))
+
+
+def city_specialisation(branches: DataFrame, cnaes: DataFrame, municipios: DataFrame) -> DataFrame:
+    """How much more common an industry is among a city's active branches than in the whole country.
+
+    ``quociente`` is the industry's share in the city over its share in the
+    country.  Branches are counted per pair of codes first; names come later.
+    """
+    active = branches.filter(F.col("situacao_cadastral") == ACTIVE)
+    codes = active.groupBy(*(parse_code_or_zero(null_tokens(c)).alias(c) for c in ("cnae_fiscal", "cod_municipio"))).agg(F.count("*").alias("n"))
+    named = codes.join(cnaes.select(F.col("codigo").alias("cnae_fiscal"), F.col("descricao").alias("setor")).dropna(), "cnae_fiscal")
+    named = named.join(municipios.select(F.col("codigo").alias("cod_municipio"), F.col("descricao").alias("cidade")).dropna(), "cod_municipio")
+    pairs = staged(named.groupBy("cidade", "setor").agg(F.sum("n").alias("estabelecimentos")), "city-industries")
+    country = pairs.agg(F.sum("estabelecimentos")).first()[0]
+    in_city = F.col("estabelecimentos") / F.sum("estabelecimentos").over(Window.partitionBy("cidade"))
+    in_country = F.sum("estabelecimentos").over(Window.partitionBy("setor")) / F.lit(country)
+    return pairs.select("cidade", "setor", "estabelecimentos", (in_city / in_country).alias("quociente"))

@@ -6,8 +6,8 @@ stored file table gives them).  Without ``conteudo`` each task opens the file
 by path through ``pyarrow.fs`` and streams it, so an archive is never held
 whole in memory and no 2 GiB binary cap applies.
 
-Deflate cannot be split, so one archive is one task: :func:`one_task_per_file`
-spreads the file rows over as many partitions as there are files.  The CSV
+Deflate cannot be split, so an archive opened by path is one task:
+:func:`one_task_per_file` spreads the paths over as many partitions.  The CSV
 dialect is the registry's: headerless, ``;``-separated, Latin-1, fields
 optionally enclosed in ``"`` with ``""`` for a quote, quoted fields may hold
 ``;`` and line breaks, records end at an unquoted LF or CRLF.  Records come
@@ -106,7 +106,13 @@ def discover_company_archives(files: DataFrame, path_col: str = "caminho") -> Da
 
 
 def one_task_per_file(files: DataFrame, path_col: str = "caminho") -> DataFrame:
-    """Spread file rows so each lands in its own partition (one task per archive)."""
+    """Spread file rows so each lands in its own partition (one task per archive).
+
+    Rows that carry their file's content stay where they are stored, so no
+    content is shuffled; Spark hands them over in batches of bounded size.
+    """
+    if "conteudo" in files.columns:
+        return files
     n = files.count()
     return files.repartitionByRange(max(n, 1), path_col)
 

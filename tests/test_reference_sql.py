@@ -37,6 +37,8 @@ PAIRS = {
     "capital_by_state": (jobs.capital_by_state, q.CAPITAL_BY_STATE_SQL),
     "industry_openings_closures": (jobs.industry_openings_closures, q.INDUSTRY_OPENINGS_CLOSURES_SQL),
     "industry_presence": (jobs.industry_presence, q.INDUSTRY_PRESENCE_SQL),
+    "industry_survival": (jobs.industry_survival, q.INDUSTRY_SURVIVAL_SQL),
+    "city_specialisation": (jobs.city_specialisation, q.CITY_SPECIALISATION_SQL),
     "cleaning_losses": (jobs.cleaning_losses, q.CLEANING_LOSSES_SQL),
     "published_sql": (jobs.published_sql, q.LEGAL_FORM_CAPITAL_SQL),
     "legal_form_band_matrix": (jobs.legal_form_band_matrix, q.LEGAL_FORM_BAND_MATRIX_SQL),
