@@ -310,24 +310,29 @@ FROM made JOIN asked ON lower({_trim('email')}) = k AND asked.recebido_em >= mad
 INDUSTRY_SURVIVAL_SQL = f"""
 WITH cn AS (SELECT {_code_null(_tok('codigo'))} AS codigo, {_tok('descricao')} AS setor FROM cnaes),
 b AS (
-    SELECT setor, {_date8(_tok('data_abertura'))} AS a, coalesce(situacao_cadastral = '08', false) AS baixada,
+    SELECT {_code_zero(_tok('cnae_fiscal'))} AS codigo, {_date8(_tok('data_abertura'))} AS a, coalesce(situacao_cadastral = '08', false) AS baixada,
            CASE WHEN situacao_cadastral = '08' THEN {_date8(_tok('data_situacao_cadastral'))} ELSE DATE '2026-02-14' END AS z
-    FROM estabelecimentos JOIN cn ON {_code_zero(_tok('cnae_fiscal'))} = codigo WHERE setor IS NOT NULL),
-w AS (SELECT setor, baixada, year(z) - year(a) - CAST(strftime(z, '%m%d') < strftime(a, '%m%d') AS INTEGER) AS vida FROM b WHERE z >= a),
-i AS (SELECT setor, unnest(range(0, max(vida) + 1)) AS idade FROM w GROUP BY setor),
+    FROM estabelecimentos),
+w AS (
+    SELECT codigo, baixada, year(z) - year(a) - CAST(strftime(z, '%m%d') < strftime(a, '%m%d') AS INTEGER) AS idade, count(*) AS n
+    FROM b WHERE z >= a GROUP BY ALL),
+c AS (SELECT setor, idade, sum(n) AS n, sum(n) FILTER (baixada) AS f FROM w JOIN cn USING (codigo) WHERE setor IS NOT NULL GROUP BY setor, idade),
+i AS (SELECT setor, unnest(range(0, max(idade) + 1)) AS idade FROM c GROUP BY setor),
 r AS (
-    SELECT i.setor, i.idade, count(*) AS em_risco, count(*) FILTER (baixada AND vida = idade) AS fechadas
-    FROM i JOIN w ON i.setor = w.setor AND vida >= idade GROUP BY i.setor, i.idade)
-SELECT setor, CAST(idade AS INTEGER), em_risco, fechadas, product(1 - fechadas / em_risco) OVER (PARTITION BY setor ORDER BY idade) FROM r
+    SELECT setor, idade, coalesce(f, 0) AS fechadas, sum(coalesce(n, 0)) OVER (PARTITION BY setor ORDER BY idade DESC) AS em_risco
+    FROM i LEFT JOIN c USING (setor, idade))
+SELECT setor, CAST(idade AS INTEGER), CAST(em_risco AS BIGINT), CAST(fechadas AS BIGINT),
+       product(1 - fechadas / em_risco) OVER (PARTITION BY setor ORDER BY idade) FROM r
 """
 
 CITY_SPECIALISATION_SQL = f"""
 WITH cn AS (SELECT {_code_null(_tok('codigo'))} AS c, {_tok('descricao')} AS setor FROM cnaes),
 mu AS (SELECT {_code_null(_tok('codigo'))} AS m, {_tok('descricao')} AS cidade FROM municipios),
+b AS (
+    SELECT {_code_zero(_tok('cnae_fiscal'))} AS c, {_code_zero(_tok('cod_municipio'))} AS m, count(*) AS n
+    FROM estabelecimentos WHERE situacao_cadastral = '02' GROUP BY ALL),
 r AS (
-    SELECT cidade, setor FROM estabelecimentos JOIN cn ON {_code_zero(_tok('cnae_fiscal'))} = c JOIN mu ON {_code_zero(_tok('cod_municipio'))} = m
-    WHERE situacao_cadastral = '02' AND setor IS NOT NULL AND cidade IS NOT NULL)
-SELECT cidade, setor, count(*),
-       count(*) / sum(count(*)) OVER (PARTITION BY cidade) / (sum(count(*)) OVER (PARTITION BY setor) / sum(count(*)) OVER ())
-FROM r GROUP BY cidade, setor
+    SELECT cidade, setor, sum(n) AS n FROM b JOIN cn USING (c) JOIN mu USING (m)
+    WHERE setor IS NOT NULL AND cidade IS NOT NULL GROUP BY cidade, setor)
+SELECT cidade, setor, CAST(n AS BIGINT), n / sum(n) OVER (PARTITION BY cidade) / (sum(n) OVER (PARTITION BY setor) / sum(n) OVER ()) FROM r
 """
