@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadlake.layouts import CODE_FIELDS, COMPANY_FIELDS
-from cadlake.plans import accounts, companies, dashboard, gold, industries, quality, reports, silver
+from cadlake.plans import accounts, companies, dashboard, forecast, gold, industries, profiles, quality, reports, silver
 from cadlake.sinks import export
 from cadlake.sources import archives
 from cadlake.session import scratch_path, staged
@@ -193,6 +193,37 @@ def city_specialisation(spark: SparkSession, folder: str) -> DataFrame:
     return industries.city_specialisation(_t(spark, folder, "estabelecimentos"), reference(spark, folder, "cnaes"), reference(spark, folder, "municipios"))
 
 
+def industry_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Industries that the same branch combines, and how much more often than by chance."""
+    return industries.industry_pairs(_t(spark, folder, "estabelecimentos"))
+
+
+def _profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.company_profiles(_t(spark, folder, "empresas"), _t(spark, folder, "estabelecimentos"))
+
+
+def company_profiles(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """One row per company with its head office and branch counts; publishes ``perfis_empresas``."""
+    root = root or scratch_path(spark, "tables")
+    table_sink.publish(_profiles(spark, folder), root, "perfis_empresas")
+    return table_sink.read_table(spark, root, "perfis_empresas")
+
+
+def industry_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How share capital is spread over the companies of each industry."""
+    return profiles.industry_concentration(_profiles(spark, folder), reference(spark, folder, "cnaes"))
+
+
+def company_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies that share a contact e-mail, directly or through others."""
+    return profiles.company_groups(_t(spark, folder, "estabelecimentos"), profiles.latest_companies(_t(spark, folder, "empresas")))
+
+
+def opening_forecast(spark: SparkSession, folder: str, corte: dt.date = forecast.FIRST_MONTH) -> DataFrame:
+    """Expected branch openings per state in the twelve months from ``corte`` on."""
+    return forecast.openings(_t(spark, folder, "estabelecimentos"), corte)
+
+
 def cleaning_losses(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Values the cleaning cannot read, per archive and field; publishes them as ``valores_invalidos``."""
     root = root or scratch_path(spark, "tables")

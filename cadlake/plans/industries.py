@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadlake.functions import null_tokens, parse_code_or_zero, parse_compact_date, strip_leading_zeros
@@ -37,6 +37,11 @@ def openings_closures(branches: DataFrame, cnaes: DataFrame) -> DataFrame:
     return totals.withColumn("saldo", F.col("aberturas") - F.col("baixas"))
 
 
+def _secondary_codes() -> Column:
+    listed = F.transform(F.split(null_tokens("cnae_fiscal_secundaria"), ","), lambda c: parse_code_or_zero(null_tokens(c)))
+    return F.coalesce(listed, F.array().cast("array<int>"))
+
+
 def industry_presence(branches: DataFrame) -> DataFrame:
     """Branches with each industry code as main or as secondary activity, and their companies.
 
@@ -44,10 +49,7 @@ def industry_presence(branches: DataFrame) -> DataFrame:
     tasks and makes the distinct companies a plain row count.
     """
     main = parse_code_or_zero(null_tokens("cnae_fiscal"))
-    listed = F.transform(F.split(null_tokens("cnae_fiscal_secundaria"), ","), lambda c: parse_code_or_zero(null_tokens(c)))
-    codes = branches.select(
-        strip_leading_zeros(null_tokens("cnpj_basico")).alias("empresa"), main.alias("main"), F.coalesce(listed, F.array().cast("array<int>")).alias("listed")
-    )
+    codes = branches.select(strip_leading_zeros(null_tokens("cnpj_basico")).alias("empresa"), main.alias("main"), _secondary_codes().alias("listed"))
     each = codes.select("empresa", "main", "listed", F.explode(F.array_union(F.array("main"), "listed")).alias("cnae")).filter("cnae != 0")
     by_company = each.groupBy("cnae", "empresa").agg(
         F.count_if(F.col("cnae") == F.col("main")).alias("principal"), F.count_if(F.array_contains("listed", F.col("cnae"))).alias("secundaria")
@@ -57,6 +59,27 @@ def industry_presence(branches: DataFrame) -> DataFrame:
     )
 
 
+def industry_pairs(branches: DataFrame) -> DataFrame:
+    """Pairs of industry codes that one branch combines, as main or secondary activities.
+
+    ``afinidade`` compares how often the two meet with how often they would by
+    chance; above 1 they attract each other.  Branches with the same codes are
+    counted first, so each combination is paired up only once.
+    """
+    codes = F.array_union(F.array(parse_code_or_zero(null_tokens("cnae_fiscal"))), _secondary_codes())
+    combined = branches.select(F.array_sort(F.filter(codes, lambda c: c != 0)).alias("codes")).filter(F.size("codes") > 0)
+    combined = staged(combined.groupBy("codes").agg(F.count("*").alias("n")), "industry-sets")
+    branches_with_code = combined.agg(F.sum("n")).first()[0]
+    single = combined.select(F.explode("codes").alias("cnae"), "n").groupBy("cnae").agg(F.sum("n").cast("double").alias("holding"))
+    first = combined.select("codes", "n", F.posexplode("codes").alias("place", "cnae_a"))
+    later = F.slice("codes", F.col("place") + 2, F.size("codes"))
+    pairs = first.select("cnae_a", F.explode(later).alias("cnae_b"), "n").groupBy("cnae_a", "cnae_b").agg(F.sum("n").alias("estabelecimentos"))
+    for side in ("cnae_a", "cnae_b"):
+        pairs = pairs.join(single.select(F.col("cnae").alias(side), F.col("holding").alias(f"with_{side}")), side)
+    affinity = F.col("estabelecimentos").cast("double") * F.lit(branches_with_code) / (F.col("with_cnae_a") * F.col("with_cnae_b"))
+    return pairs.select("cnae_a", "cnae_b", "estabelecimentos", affinity.alias("afinidade"))
+
+
 def survival(branches: DataFrame, cnaes: DataFrame, until: dt.date = SNAPSHOT_DAY) -> DataFrame:
     """Per industry description and year of age, the share of branches that are still open.
 

@@ -336,3 +336,48 @@ r AS (
     WHERE setor IS NOT NULL AND cidade IS NOT NULL GROUP BY cidade, setor)
 SELECT cidade, setor, CAST(n AS BIGINT), n / sum(n) OVER (PARTITION BY cidade) / (sum(n) OVER (PARTITION BY setor) / sum(n) OVER ()) FROM r
 """
+
+_PROFILES = f"""
+c AS (
+    SELECT ltrim({_tok('cnpj_basico')}, '0') AS k, upper({_trim(_tok('razao_social'))}) AS razao_social,
+           {_code_zero(_tok('natureza_juridica'))} AS natureza_juridica, {_money(_tok('capital_social'))} AS capital_social, arquivo
+    FROM empresas),
+lc AS (
+    SELECT * FROM c WHERE k IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY k ORDER BY length(arquivo) DESC, arquivo DESC, razao_social DESC NULLS LAST, natureza_juridica DESC, capital_social DESC) = 1),
+b AS (
+    SELECT ltrim({_tok('cnpj_basico')}, '0') AS k, {_tok('cnpj_ordem')} AS ordem, {_date8(_tok('data_abertura'))} AS data_abertura,
+           {_code_zero(_tok('cnae_fiscal'))} AS cnae_fiscal, {_code_zero(_tok('cod_municipio'))} AS cod_municipio, {_tok('uf')} AS uf,
+           situacao_cadastral, arquivo
+    FROM estabelecimentos),
+lh AS (
+    SELECT * FROM b WHERE ordem = '0001'
+    QUALIFY row_number() OVER (
+        PARTITION BY k ORDER BY length(arquivo) DESC, arquivo DESC, data_abertura DESC NULLS LAST, cnae_fiscal DESC, cod_municipio DESC, uf DESC NULLS LAST) = 1),
+n AS (SELECT k, count(DISTINCT ordem) AS todos, count(DISTINCT ordem) FILTER (situacao_cadastral = '02') AS ativos FROM b GROUP BY k),
+p AS (
+    SELECT lc.k AS cnpj_basico, razao_social, natureza_juridica, capital_social, data_abertura, cnae_fiscal, cod_municipio, uf,
+           coalesce(todos, 0) AS estabelecimentos, coalesce(ativos, 0) AS ativos
+    FROM lc LEFT JOIN lh ON lc.k = lh.k LEFT JOIN n ON lc.k = n.k)"""
+
+COMPANY_PROFILES_SQL = f"WITH {_PROFILES} SELECT * FROM p"
+
+INDUSTRY_CONCENTRATION_SQL = f"""
+WITH {_PROFILES},
+cn AS (SELECT DISTINCT {_code_null(_tok('codigo'))} AS cnae_fiscal, {_tok('descricao')} AS setor FROM cnaes),
+x AS (
+    SELECT setor, capital_social, capital_social / sum(capital_social) OVER (PARTITION BY setor) AS parcela
+    FROM p JOIN cn USING (cnae_fiscal) WHERE capital_social > 0 AND setor IS NOT NULL)
+SELECT setor, count(*), sum(capital_social), quantile_cont(CAST(capital_social AS DOUBLE), 0.5), max(parcela), sum(parcela * parcela) FROM x GROUP BY setor
+"""
+
+INDUSTRY_PAIRS_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS i, cnae_fiscal, cnae_fiscal_secundaria FROM estabelecimentos),
+l AS (
+    SELECT i, cnae_fiscal AS c FROM r UNION ALL
+    SELECT i, unnest(string_split({_tok('cnae_fiscal_secundaria')}, ',')) FROM r),
+u AS (SELECT DISTINCT i, {_code_zero(_tok('c'))} AS c FROM l WHERE {_code_zero(_tok('c'))} <> 0),
+one AS (SELECT c, count(*) AS n FROM u GROUP BY c),
+two AS (SELECT a.c AS a, b.c AS b, count(*) AS n FROM u a JOIN u b ON a.i = b.i AND a.c < b.c GROUP BY ALL)
+SELECT a, b, two.n, two.n * (SELECT count(DISTINCT i) FROM u) / (x.n * y.n) FROM two JOIN one x ON a = x.c JOIN one y ON b = y.c
+"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadlake.functions import (
@@ -53,8 +53,8 @@ def silver_companies(bronze: DataFrame) -> DataFrame:
     )
 
 
-def silver_branches(bronze: DataFrame) -> DataFrame:
-    """Typed branches: zero-stripped key, strict opening date, industry and city codes."""
+def silver_branches(bronze: DataFrame, *more: Column) -> DataFrame:
+    """Typed branches: zero-stripped key, strict opening date, industry and city codes, and ``more`` columns of ``bronze``."""
     return bronze.select(
         strip_leading_zeros(null_tokens("cnpj_basico")).alias("cnpj_basico"),
         null_tokens("cnpj_ordem").alias("cnpj_ordem"),
@@ -62,6 +62,7 @@ def silver_branches(bronze: DataFrame) -> DataFrame:
         parse_code_or_zero(null_tokens("cnae_fiscal")).alias("cnae_fiscal"),
         parse_code_or_zero(null_tokens("cod_municipio")).alias("cod_municipio"),
         F.col(SOURCE_COLUMN),
+        *more,
     )
 
 

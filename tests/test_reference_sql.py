@@ -39,6 +39,9 @@ PAIRS = {
     "industry_presence": (jobs.industry_presence, q.INDUSTRY_PRESENCE_SQL),
     "industry_survival": (jobs.industry_survival, q.INDUSTRY_SURVIVAL_SQL),
     "city_specialisation": (jobs.city_specialisation, q.CITY_SPECIALISATION_SQL),
+    "company_profiles": (jobs.company_profiles, q.COMPANY_PROFILES_SQL),
+    "industry_concentration": (jobs.industry_concentration, q.INDUSTRY_CONCENTRATION_SQL),
+    "industry_pairs": (jobs.industry_pairs, q.INDUSTRY_PAIRS_SQL),
     "cleaning_losses": (jobs.cleaning_losses, q.CLEANING_LOSSES_SQL),
     "published_sql": (jobs.published_sql, q.LEGAL_FORM_CAPITAL_SQL),
     "legal_form_band_matrix": (jobs.legal_form_band_matrix, q.LEGAL_FORM_BAND_MATRIX_SQL),
