@@ -1,9 +1,11 @@
 """SimHash near-duplicates by anchor-point covering.
 
 Two 64-bit fingerprints that differ in at most d bits differ in at most one bit
-of some block when the bits are cut into d // 2 + 1 blocks.  Within a block the
-anchors are the words of a perfect Hamming code, joined with the bits beside
-it, so every fingerprint lies within one bit of its own anchor.  It is also
+of some block when the bits are cut into d // 2 + 1 blocks, or of some r blocks
+together when they are cut into r + d - 1.  More blocks together make more
+anchors, so r rises with the corpus and the fingerprints of one anchor stay few.
+Within such a part the anchors are the words of a perfect Hamming code, joined
+with the bits beside it, so every fingerprint lies within one bit of its own anchor.  It is also
 copied to each anchor that a fingerprint one bit away could have as its own.
 Fingerprints closer than the limit therefore meet at an anchor, where their
 whole distance is taken.  An anchor reports a spanning forest of its links,
@@ -13,6 +15,7 @@ not all pairs, and the links' connected components are the groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +23,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadlake.llm.components import connected_components
+from cadlake.operators.components import connected_components
 from cadlake.session import staged
 
 SEED = 42
 NO_ID = (1 << 63) - 1
+PART_BITS = 48  # an anchor's key holds its value below this bit and the number of its part above
+AT_HOME = 1000  # fingerprints that may have one anchor as their own, on average
+MOST_JOINED = 3
 
 
 def fingerprint(text: str | None, shingle: int = 4) -> int:
@@ -57,25 +63,38 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, bits long")
 
 
-def _blocks(max_distance: int) -> list[tuple[int, int, int]]:
-    """(lowest bit, width, length of the Hamming code) of each block."""
-    number = max_distance // 2 + 1
+def _parts(max_distance: int, joined: int) -> list[list[tuple[int, int]]]:
+    """The parts of a fingerprint that anchors cover: (lowest bit, width) of the ``joined`` blocks of each."""
+    number = max_distance // 2 + 1 if joined == 1 else joined + max_distance - 1
     edges = [64 * k // number for k in range(number + 1)]
-    return [(a, b - a, 15 if b - a >= 15 else 7) for a, b in zip(edges, edges[1:])]
+    return list(combinations([(a, b - a) for a, b in zip(edges, edges[1:])], joined))
 
 
-def anchors(bits: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def blocks_to_join(fingerprints: int, max_distance: int) -> int:
+    """How many blocks a part needs so that about ``AT_HOME`` of so many fingerprints share an anchor."""
+    for joined in range(1, MOST_JOINED if max_distance > 1 else 1):
+        width = min(sum(w for _, w in part) for part in _parts(max_distance, joined))
+        if fingerprints <= AT_HOME << (width - 4):  # the code's words are a sixteenth of all values
+            return joined
+    return MOST_JOINED if max_distance > 1 else 1
+
+
+def anchors(bits: np.ndarray, max_distance: int, joined: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For unsigned fingerprints: (row, anchor, is it the row's own anchor) of every copy."""
     rows, keys, own = [], [], []
     every = np.arange(len(bits))
 
-    def add(which: np.ndarray, key: np.ndarray, block: int, is_own: bool) -> None:
+    def add(which: np.ndarray, key: np.ndarray, number: int, is_own: bool) -> None:
         rows.append(which)
-        keys.append(key | np.uint64(block << 59))
+        keys.append(key | np.uint64(number << PART_BITS))
         own.append(np.full(len(which), is_own))
 
-    for number, (low, width, length) in enumerate(_blocks(max_distance)):
-        part = (bits >> np.uint64(low)) & np.uint64((1 << width) - 1)
+    for number, blocks in enumerate(_parts(max_distance, joined)):
+        part, width = np.zeros(len(bits), np.uint64), 0
+        for low, size in blocks:
+            part |= ((bits >> np.uint64(low)) & np.uint64((1 << size) - 1)) << np.uint64(width)
+            width += size
+        length = 15 if width >= 15 else 7
         syndrome = np.zeros(len(bits), np.int64)
         for place in range(1, length + 1):
             syndrome ^= np.where((part >> np.uint64(place - 1)) & np.uint64(1), place, 0)
@@ -115,13 +134,16 @@ def _forest(bits: np.ndarray, own: np.ndarray, limit: int) -> Iterator[tuple[int
                     guest = guest[~near]
 
 
-def links(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """Edges ``u, v`` between the ids of distinct fingerprints (``id``, ``bits``) within ``max_distance`` bits."""
+def links(distinct: DataFrame, max_distance: int, joined: int = 1) -> DataFrame:
+    """Edges ``u, v`` between the ids of distinct fingerprints (``id``, ``bits``) within ``max_distance`` bits.
+
+    They connect what is connected, whatever ``joined`` is; it sets how finely anchors divide the fingerprints.
+    """
 
     def copy_to_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, bits = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "bits"))
-            row, key, own = anchors(bits.view(np.uint64), max_distance)
+            row, key, own = anchors(bits.view(np.uint64), max_distance, joined)
             for at in range(0, len(row), 1 << 16):
                 part = slice(at, at + (1 << 16))
                 columns = key[part].view(np.int64), ids[row[part]], bits[row[part]], own[part]
@@ -169,7 +191,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) ->
     """
     known = staged(fingerprints(docs, shingle), "fingerprints")
     distinct = staged(known.groupBy("bits").agg(F.min(F.coalesce("doc_id", F.lit(NO_ID))).alias("id")), "distinct-fingerprints")
-    roots = connected_components(links(distinct, max_distance))
+    roots = connected_components(links(distinct, max_distance, blocks_to_join(distinct.count(), max_distance)))
     labelled = distinct.join(roots, F.col("id") == F.col("node"), "left").select("bits", F.coalesce("root", "id").alias("component_id"))
     return known.join(labelled, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.nullif("component_id", F.lit(NO_ID)).alias("component_id")
