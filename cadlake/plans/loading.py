@@ -95,7 +95,9 @@ def _land_chunk(chunk: DataFrame, work_dir: str, mode: str, max_rows: int | None
     """Decode and commit some archives; returns those whose storage failed."""
     chunk_id = uuid.uuid4().hex
     path = f"{work_dir}/chunks/lote={chunk_id}"
-    archives.scan_with_status(archives.one_task_per_file(chunk), mode, None, max_rows, kept).write.parquet(path)
+    tagged = archives.scan_with_status(archives.one_task_per_file(chunk), mode, None, max_rows, kept)
+    # Fields of all columns are mixed in one array, which only a strong codec stores in little room.
+    tagged.write.option("compression", "zstd").parquet(path)
     status = archives.statuses(chunk.sparkSession.read.schema(archives.TAGGED_SCHEMA).parquet(path))
     now = dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds")
     rows = [row.asDict() | {"lote": chunk_id, "gravado_em": now} for row in status.join(_versions(chunk), "caminho").collect()]

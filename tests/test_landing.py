@@ -1,5 +1,6 @@
 """Landing archives and building gold across stops, storage errors and replaced files."""
 
+import hashlib
 import os
 import zipfile
 
@@ -113,3 +114,14 @@ def test_gold_stays_while_an_archive_is_unread(spark, folder, tmp_dir):
     assert rows == 2 and report.counts["linhas_gravadas"] == 0 and "Estabelecimentos1.zip" in report.messages[0]
     _archive(f"{folder}/Estabelecimentos1.zip", _branch("20"))
     assert gold()[0] == 3
+
+
+def test_landed_records_take_little_room_beside_their_archive(spark, tmp_dir):
+    """The companies are made up for this test."""
+    path = f"{tmp_dir}/Empresas0.zip"
+    digests = [hashlib.sha256(str(n).encode()).hexdigest() for n in range(30_000)]
+    _archive(path, "".join(_company(f"{n:08}", f"COMERCIO {d[:4]} {d[4:8]} LTDA") for n, d in enumerate(digests)))
+    landed = loading.land_resumable(spark, spark.createDataFrame([(path,)], "caminho string"), COMPANY_FIELDS, f"{tmp_dir}/trabalho")
+    assert landed.records.count() == 30_000
+    stored = sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(f"{tmp_dir}/trabalho/chunks") for f in files if f.endswith(".parquet"))
+    assert stored < 1.5 * os.path.getsize(path)
